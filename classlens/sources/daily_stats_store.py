@@ -85,3 +85,12 @@ def replace_daily_stats_day(spark: SparkSession, rows: DataFrame, target: str, d
     spark.sql(f"INSERT OVERWRITE DIRECTORY '{_sql_path(part)}' USING parquet SELECT * FROM {view}")
     spark.catalog.dropTempView(view)
     _record(spark, target, [day])
+
+
+def replace_daily_stats_days(spark: SparkSession, rows: DataFrame, target: str, days: list[date]) -> None:
+    """Replace several days in one job: every day present in ``rows`` is overwritten whole
+    (dynamic partition overwrite) and days absent from ``rows`` are left alone, so use it only
+    for days known to have rows."""
+    rows = rows.where(F.col("stat_date").isin(days)).select(*DAILY_STATS_COLUMNS, "stat_date")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stat_date").parquet(target)
+    _record(spark, target, days)
