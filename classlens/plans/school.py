@@ -109,6 +109,40 @@ def school_grading(t: Tables, days: DayRange, school_ids: Sequence[int] | None =
     )
 
 
+def school_upload_activity(t: Tables, days: DayRange) -> DataFrame:
+    """Uploads and grading per student's school in one pass over submissions.
+
+    Gives the columns of ``school_submissions`` and ``school_grading`` together, plus
+    ``grading_rows``: uploaded answers with a check time in range, graded or not, whose presence
+    is what makes a school's grading row exist.
+    """
+    up_in = days.contains("upload_ms")
+    check_in = days.contains("check_ms")
+    per_student = (
+        t.submissions.where(
+            (F.col("is_uploaded") == 1) & F.col("student_id").isNotNull() & (up_in | check_in)
+        )
+        .groupBy("student_id")
+        .agg(
+            F.count_if(up_in).alias("up"),
+            F.count_if(check_in).alias("chk"),
+            F.count_if(check_in & (F.col("is_checked") == 1)).alias("g"),
+        )
+    )
+    return (
+        per_student.join(_user_school(t, "student_id"), "student_id")
+        .where(F.col("school_id").isNotNull())
+        .groupBy("school_id")
+        .agg(
+            F.sum("up").alias("submissions"),
+            F.count_if(F.col("up") > 0).alias("submitting_students"),
+            F.sum("g").alias("graded"),
+            F.count_if(F.col("g") > 0).alias("graded_students"),
+            F.sum("chk").alias("grading_rows"),
+        )
+    )
+
+
 def child_by_phone(t: Tables) -> DataFrame:
     """For each student phone value: the least-id student holding it, that child's school, and
     how many students hold it. One row per phone, so a common placeholder number cannot multiply
@@ -242,8 +276,7 @@ def school_usage_report(
         ("par", school_parent_activations(t, days)),
         ("reg", school_registrations(t, days)),
         ("asg", school_assignments(t, days)),
-        ("sub", school_submissions(t, days)),
-        ("grd", school_grading(t, days)),
+        ("work", school_upload_activity(t, days)),
         ("tch", school_active_teachers(t, days)),
     ]
     joined = base
@@ -254,8 +287,9 @@ def school_usage_report(
     graded = m.zero_fill("graded")
     submissions = m.zero_fill("submissions")
     submitting = m.zero_fill("submitting_students")
+    has_grading_row = F.coalesce(F.col("grading_rows"), F.lit(0)) > 0
     teacher_usage = F.when(
-        m.is_matched("grd"), F.coalesce(F.col("assigned_seats"), F.lit(0)) + F.col("graded")
+        has_grading_row, F.coalesce(F.col("assigned_seats"), F.lit(0)) + F.col("graded")
     ).otherwise(F.lit(0)).cast("bigint")
     report = joined.select(
         "province_id",

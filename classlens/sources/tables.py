@@ -21,6 +21,10 @@ class SchemaMismatch(ValueError):
     """A stored table whose columns or types differ from its declared schema."""
 
 
+# Paths whose stored schema was already checked, per Spark application.
+_checked: set[tuple[str, str]] = set()
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -33,12 +37,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = T
     """Read one source table with its declared schema, rejecting a stored schema that differs."""
     declared = SOURCE_SCHEMAS[name]
     path = table_path(data_dir, name)
-    if validate:
+    key = (spark.sparkContext.applicationId, path)
+    if validate and key not in _checked:
         stored = spark.read.parquet(path).schema
         if _shape(stored) != _shape(declared):
             raise SchemaMismatch(
                 f"table {name} at {path} has columns {_shape(stored)}, expected {_shape(declared)}"
             )
+        _checked.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
