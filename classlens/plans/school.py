@@ -356,6 +356,10 @@ def run_school_parent_activations(
     return school_parent_activations(load_tables(spark, data_dir), days)
 
 
+def run_school_upload_activity(spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_PERIOD) -> DataFrame:
+    return school_upload_activity(load_tables(spark, data_dir), days)
+
+
 def run_school_registrations(spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_PERIOD) -> DataFrame:
     return school_registrations(load_tables(spark, data_dir), days)
 

@@ -142,3 +142,17 @@ FROM (""" + SCHOOL_USAGE_REPORT_SQL + """) r
 ORDER BY position
 LIMIT {size} OFFSET {offset}
 """
+
+SCHOOL_UPLOAD_ACTIVITY_SQL = """
+SELECT u.school_id,
+       COUNT(CASE WHEN s.upload_ms BETWEEN {lo} AND {hi} THEN 1 END) AS submissions,
+       COUNT(DISTINCT CASE WHEN s.upload_ms BETWEEN {lo} AND {hi} THEN s.student_id END) AS submitting_students,
+       COUNT(CASE WHEN s.check_ms BETWEEN {lo} AND {hi} AND s.is_checked = 1 THEN 1 END) AS graded,
+       COUNT(DISTINCT CASE WHEN s.check_ms BETWEEN {lo} AND {hi} AND s.is_checked = 1
+                           THEN s.student_id END) AS graded_students,
+       COUNT(CASE WHEN s.check_ms BETWEEN {lo} AND {hi} THEN 1 END) AS grading_rows
+FROM submissions s JOIN users u ON u.user_id = s.student_id
+WHERE s.is_uploaded = 1 AND u.school_id IS NOT NULL
+  AND (s.upload_ms BETWEEN {lo} AND {hi} OR s.check_ms BETWEEN {lo} AND {hi})
+GROUP BY u.school_id
+"""

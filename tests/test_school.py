@@ -18,6 +18,7 @@ METRICS = [
     (school.school_assignments, sql.SCHOOL_ASSIGNMENTS_SQL),
     (school.school_submissions, sql.SCHOOL_SUBMISSIONS_SQL),
     (school.school_grading, sql.SCHOOL_GRADING_SQL),
+    (school.school_upload_activity, sql.SCHOOL_UPLOAD_ACTIVITY_SQL),
     (school.school_parent_activations, sql.SCHOOL_PARENT_ACTIVATIONS_SQL),
     (school.school_registrations, sql.SCHOOL_REGISTRATIONS_SQL),
     (school.school_activations, sql.SCHOOL_ACTIVATIONS_SQL),
