@@ -138,7 +138,8 @@ def draw_mix(df: DataFrame, id_col: str = "doc_id", shards: int = SHARDS, seed:
     """The documents' sizes with their sources' targets, and the mix itself.
 
     The first has ``id_col, source, size, source_size, target``. The second has one row per piece:
-    ``id_col, shard, place, first_word, n_words``; a shard is read in the order of ``place``.
+    ``id_col, turn, shard, place, first_word, n_words``; ``turn`` counts the passes over the source, and a
+    shard is read in the order of ``place``.
     ``shards`` is a power of two.
     """
     if shards < 1 or shards & (shards - 1):
@@ -174,18 +175,28 @@ def draw_mix(df: DataFrame, id_col: str = "doc_id", shards: int = SHARDS, seed:
     end = F.least(F.col("start") + F.col("size"), F.col("quota"))
     passes = passes.withColumn("end", end).where("end > start")
     meets = F.filter("bounds", lambda b: (b["first_block"] * BLOCK_WORDS < F.col("end")) & (b["end_block"] * BLOCK_WORDS > F.col("start")))
-    pieces = passes.select("id", "start", "end", F.explode(meets).alias("b")).select(
-        "id", F.col("b.shard").alias("shard"), F.col("start").alias("doc_start"),
+    pieces = passes.select("id", "turn", "start", "end", F.explode(meets).alias("b")).select(
+        "id", "turn", F.col("b.shard").alias("shard"), F.col("start").alias("doc_start"),
         F.greatest("start", F.col("b.first_block") * BLOCK_WORDS).alias("from"),
         F.least("end", F.col("b.end_block") * BLOCK_WORDS).alias("to"),
     )
     mix = pieces.select(
-        F.col("id").alias(id_col), "shard", F.xxhash64("shard", "id", "from", F.lit(seed)).alias("place"),
+        F.col("id").alias(id_col), "turn", "shard", F.xxhash64("shard", "id", "from", F.lit(seed)).alias("place"),
         (F.col("from") - F.col("doc_start")).alias("first_word"), (F.col("to") - F.col("from")).alias("n_words"),
     )
     return described, mix
 
 
+def take_mix(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``df`` as the mix takes them: once for each pass that takes half of their words or
+    more, in the mix's order within each partition."""
+    described, mix = draw_mix(df, id_col)
+    taken = mix.groupBy(F.col(id_col).alias("_id"), "turn").agg(F.sum("n_words").alias("_n"), F.min("place").alias("_place"))
+    sizes = described.select(F.col(id_col).alias("_of"), F.col("size").alias("_size"))
+    copies = taken.join(sizes, F.col("_id") == F.col("_of")).where("2 * _n >= _size").select("_id", "_place")
+    return df.join(copies, F.col(id_col) == F.col("_id")).sortWithinPartitions("_place").select(df.columns)
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, repeats counted."""
     described, mix = draw_mix(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 ROWS_PER_KIND = 2_000
 FEATURES = 2_000
 GRADES = 3
+#: Probability of grade 1 or more from which a document counts as toxic.
+TOXIC_FROM = 0.5
 BEGINNINGS = (4, 5, 6)
 STEPS = 250
 PENALTY = 1e-4
@@ -74,31 +76,36 @@ def fit(texts: list[str], toxic: list[bool]) -> tuple[dict[str, float], np.ndarr
     return {names[i]: float(v) for i, v in zip(kept, w)}, thresholds
 
 
-def grade_documents(df: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``id_col, severity`` (expected grade), ``toxicity`` (probability of grade 1 or more) and
-    ``is_toxic`` for every row of ``text``. ``labels`` holds ``id_col, toxic``."""
-    spark = df.sparkSession
+def learn(df: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> tuple[dict[str, float], np.ndarray]:
+    """Fit on a bounded sample, by hashed id, of the rows that ``labels`` (``id_col, toxic``) covers."""
     known = labels.where(F.col("toxic").isNotNull()).select(id_col, (F.col("toxic") > 0).alias("is_toxic"))
     order = F.xxhash64(id_col)
-    picked = None
-    for kind in (False, True):
-        some = known.where(F.col("is_toxic") == kind).orderBy(order, id_col).limit(ROWS_PER_KIND)
-        picked = some if picked is None else picked.unionByName(some)
-    rows = df.select(id_col, "text").join(F.broadcast(picked), id_col).select("text", "is_toxic").collect()
-    kinds = {r.is_toxic for r in rows}
-    model = fit([r.text for r in rows], [r.is_toxic for r in rows]) if len(kinds) == 2 else ({}, np.full(GRADES, 50.0))
-    sent = spark.sparkContext.broadcast(model)
+    clean, bad = (known.where(F.col("is_toxic") == kind).orderBy(order, id_col).limit(ROWS_PER_KIND) for kind in (False, True))
+    rows = df.select(id_col, "text").join(F.broadcast(clean.unionByName(bad)), id_col).select(id_col, "text", "is_toxic").collect()
+    rows.sort(key=lambda r: (r[0], r.text or ""))
+    if len({r.is_toxic for r in rows}) < 2:
+        return {}, np.full(GRADES, 50.0)
+    return fit([r.text for r in rows], [r.is_toxic for r in rows])
+
+
+def reached_grades(texts: pa.Array, model: tuple[dict[str, float], np.ndarray]) -> np.ndarray:
+    """For each text, the probabilities of reaching grades 1, 2 and 3."""
+    weights, thresholds = model
+    sums = np.array([sum(weights[f] for f in sorted(features(t.as_py()) & weights.keys())) for t in texts], float)
+    return 1 / (1 + np.exp(thresholds - sums[:, None]))
+
+
+def grade_documents(df: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``id_col, severity`` (expected grade), ``toxicity`` (probability of grade 1 or more) and
+    ``is_toxic`` for every row of ``text``."""
+    sent = df.sparkSession.sparkContext.broadcast(learn(df, labels, id_col))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, thresholds = sent.value
         for batch in batches:
-            sums = np.array([
-                sum(weights[f] for f in features(text.as_py()) if f in weights) for text in batch.column("text")
-            ], float)
-            reached = 1 / (1 + np.exp(thresholds - sums[:, None]))
+            reached = reached_grades(batch.column("text"), sent.value)
             yield pa.record_batch({
                 "id": batch.column("id"), "severity": reached.sum(axis=1), "toxicity": reached[:, 0],
-                "is_toxic": reached[:, 0] >= 0.5,
+                "is_toxic": reached[:, 0] >= TOXIC_FROM,
             })
 
     kind = df.schema[id_col].dataType.simpleString()
@@ -108,6 +115,18 @@ def grade_documents(df: DataFrame, labels: DataFrame, id_col: str = "doc_id") ->
     return scored.withColumnRenamed("id", id_col)
 
 
+def drop_toxic(df: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``df`` that ``grade_documents`` finds clean, with all their columns."""
+    sent = df.sparkSession.sparkContext.broadcast(learn(df, labels, id_col))
+    at = df.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(reached_grades(batch.column(at), sent.value)[:, 0] < TOXIC_FROM))
+
+    return df.mapInArrow(keep, df.schema)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected severity of every document."""
     documents, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
