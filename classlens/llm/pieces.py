@@ -25,6 +25,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -245,14 +246,15 @@ def slices(batch: pa.RecordBatch, rows: int = 1_024) -> Iterator[pa.RecordBatch]
 def encode_texts(df: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
     """All columns of ``df`` and the piece ids of its whole texts, as ``ids_col``."""
     model = df.sparkSession.sparkContext.broadcast(load_model(model_file))
-    at = df.columns.index(text_col)
+    kept = df.drop(ids_col)
+    at = kept.columns.index(text_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(slices, batches)):
             ids = pa.array(model.value.encode(batch.column(at).to_pylist(), model.value.known), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, ids_col])
 
-    return df.drop(ids_col).mapInArrow(encode, df.drop(ids_col).withColumn(ids_col, F.array().cast("array<int>")).schema)
+    return kept.mapInArrow(encode, StructType([*kept.schema, StructField(ids_col, ArrayType(IntegerType()))]))
 
 
 def decode_ids(df: DataFrame, model_file: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
@@ -266,7 +268,7 @@ def decode_ids(df: DataFrame, model_file: str, ids_col: str = "piece_ids", text_
             texts = pa.array([model.value.decode(x) for x in batch.column(at).to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, text_col])
 
-    return kept.mapInArrow(decode, kept.withColumn(text_col, F.lit(None).cast("string")).schema)
+    return kept.mapInArrow(decode, StructType([*kept.schema, StructField(text_col, StringType())]))
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
