@@ -6,7 +6,7 @@ prefixes. Documents with equal prefixes and sizes form a group. Groups that shar
 are paired, and the members of paired groups are compared by their whole sets.
 
 A large family of near copies would give pairs without end, so pairs are made in two steps: first
-each group only with a few leaders, a different one for each shingle; then only those that are not
+each group only with a few leaders; then only those that are not
 yet linked in some way. No pair that could join two components is left out.
 
 Odd input: documents without words have an empty set and stand alone. With fewer than five words
@@ -26,6 +26,10 @@ from classlens.sources.workspace import fresh_path
 
 WORDS = 5
 PERCENT = 75
+#: Leaders that a large family of groups has, about.
+LEADERS = 4
+#: Bits that tell which sets may be needed again. Sets that share a bit with one are sorted out later.
+FILTER_BITS = 1 << 24
 #: Counters that shingles share when it is told how common they are. This sets the order only.
 COUNTERS = 1 << 18
 
@@ -124,11 +128,10 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
     seen = stored("sets", texts.mapInArrow(describe, "doc long, size long, node long, cells array<long>, counts array<long>"))
     cells = seen.where("cells is not null").select(F.explode(F.arrays_zip("cells", "counts")).alias("c"))
     counts = np.zeros(COUNTERS, np.int64)
-    for cell, n in cells.groupBy("c.cells").agg(F.sum("c.counts")).collect():  # at most COUNTERS rows
-        counts[cell] = n
+    table = cells.groupBy(F.col("c.cells").alias("cell")).agg(F.sum("c.counts").alias("n")).toArrow()  # at most COUNTERS rows
+    counts[table["cell"].to_numpy()] = table["n"].to_numpy()
     common = spark.sparkContext.broadcast(counts)
     docs = seen.where("doc is not null").select("doc", "size", "node")
-    nodes = docs.groupBy("node").agg(F.min("doc").alias("doc"), F.first("size").alias("size")).where("size > 0")
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
@@ -149,25 +152,40 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
     starts = stored("prefixes", texts.mapInArrow(prefixes, "node long, size long, group long, prefix array<long>"))
     members = starts.select("group", "node", "size").distinct()
-    entries = starts.select("group", "size", F.explode("prefix").alias("token"))
+    entries = starts.select("group", F.explode("prefix").alias("token"))
     entries = entries.repartition("token").distinct()
-    by_token = Window.partitionBy("token").orderBy(F.xxhash64("token", "group"), "group")
+    by_token = Window.partitionBy("token").orderBy(F.xxhash64(F.pmod("token", F.lit(LEADERS)), "group"), "group")
     placed = entries.withColumn("place", F.row_number().over(by_token)).withColumn("leader", F.first("group").over(by_token))
     placed = placed.withColumn("more", F.lead("group").over(by_token).isNotNull())
-    shared = stored("shared", placed.where("place > 1 or more").select("token", "group", "size", "leader"))
+    shared = stored("shared", placed.where("place > 1 or more").select("token", "group", "leader"))
 
     # Members of groups that meet another, or that hold several sets.
     many = members.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
     meeting = shared.select("group").union(many).distinct()
     members = stored("members", members.join(meeting, "group", "left_semi"))
 
+    bit = F.col("node").bitwiseAND(FILTER_BITS - 1)
+    bits = members.select(F.shiftright(bit, 3).cast("int").alias("at"), F.expr("shiftleft(1, cast(node & 7 as int))").alias("bit"))
+    filled = np.zeros(FILTER_BITS // 8, np.uint8)
+    table = bits.groupBy("at").agg(F.bit_or("bit").alias("bit")).toArrow()  # at most FILTER_BITS / 8 rows
+    filled[table["at"].to_numpy()] = table["bit"].to_numpy()
+    needed = spark.sparkContext.broadcast(filled)
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[int] = set()
         for batch in batches:
-            found = [shingles(text.as_py()) for text in batch.column("text")]
-            yield pa.record_batch({"node": [set_id(x) for x in found], "set": pa.array([x.tobytes() for x in found], pa.binary())})
+            out: dict[int, bytes] = {}
+            for text in batch.column("text"):
+                hashes = shingles(text.as_py())
+                node = set_id(hashes)
+                place = node & (FILTER_BITS - 1)
+                if node not in known and needed.value[place >> 3] >> (place & 7) & 1:
+                    out[node] = hashes.tobytes()
+            known.update(out)
+            yield pa.record_batch({"node": pa.array(list(out), pa.int64()), "set": pa.array(list(out.values()), pa.binary())})
 
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("doc")
-    held = stored("held", texts.join(wanted, "doc", "left_semi").mapInArrow(sets, "node long, set binary"))
+    found = texts.mapInArrow(sets, "node long, set binary").join(members.select("node").distinct(), "node", "left_semi")
+    held = stored("held", found.groupBy("node").agg(F.first("set").alias("set")))
 
     def links(pairs: DataFrame) -> DataFrame:
         a, b = (held.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
@@ -192,10 +210,10 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
     open_tokens = shared.join(whole, "group")
     apart = open_tokens.groupBy("token").agg(F.min("comp").alias("low"), F.max("comp").alias("high"), F.count("*").alias("n"), F.count("comp").alias("known"))
     apart = apart.where("n > 2 and (low <> high or known < n)").select("token")
-    rest = stored("rest", open_tokens.join(apart, "token", "left_semi").select("token", "group", "size", "comp"))
-    other = rest.select("token", F.col("group").alias("h"), F.col("size").alias("size_h"), F.col("comp").alias("comp_h"))
+    rest = stored("rest", open_tokens.join(apart, "token", "left_semi").select("token", "group", "comp"))
+    other = rest.select("token", F.col("group").alias("h"), F.col("comp").alias("comp_h"))
     pairs = rest.withColumnRenamed("group", "g").join(other, "token").where(
-        f"g < h and (comp is null or comp_h is null or comp <> comp_h) and 100 * least(size, size_h) >= {PERCENT} * greatest(size, size_h)"
+        "g < h and (comp is null or comp_h is null or comp <> comp_h)"
     ).select("g", "h").distinct()
     second = stored("second", links(expanded(pairs.join(led.distinct(), ["g", "h"], "left_anti"))))
     final = components(first.union(second))
