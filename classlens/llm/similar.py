@@ -28,10 +28,10 @@ WORDS = 5
 PERCENT = 75
 #: Leaders that a large family of groups has, about.
 LEADERS = 4
-#: Bits that tell which sets may be needed again. Sets that share a bit with one are sorted out later.
+#: Bits that tell which sets may be needed again. Others that share a bit with one are read too.
 FILTER_BITS = 1 << 24
 #: Counters that shingles share when it is told how common they are. This sets the order only.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 20
 
 U = np.uint64
 BASE, BACK = U(0x9E3779B97F4A7C15), U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -164,28 +164,25 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
     meeting = shared.select("group").union(many).distinct()
     members = stored("members", members.join(meeting, "group", "left_semi"))
 
-    bit = F.col("node").bitwiseAND(FILTER_BITS - 1)
-    bits = members.select(F.shiftright(bit, 3).cast("int").alias("at"), F.expr("shiftleft(1, cast(node & 7 as int))").alias("bit"))
+    # One document of each such set is read again, where it lies.
+    chosen = docs.groupBy("node").agg(F.min("doc").alias("doc")).join(members.select("node").distinct(), "node", "left_semi")
+    bit = F.col("doc").bitwiseAND(FILTER_BITS - 1)
+    bits = chosen.select(F.shiftright(bit, 3).cast("int").alias("at"), F.expr("shiftleft(1, cast(doc & 7 as int))").alias("bit"))
     filled = np.zeros(FILTER_BITS // 8, np.uint8)
     table = bits.groupBy("at").agg(F.bit_or("bit").alias("bit")).toArrow()  # at most FILTER_BITS / 8 rows
     filled[table["at"].to_numpy()] = table["bit"].to_numpy()
     needed = spark.sparkContext.broadcast(filled)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: set[int] = set()
         for batch in batches:
-            out: dict[int, bytes] = {}
-            for text in batch.column("text"):
-                hashes = shingles(text.as_py())
-                node = set_id(hashes)
-                place = node & (FILTER_BITS - 1)
-                if node not in known and needed.value[place >> 3] >> (place & 7) & 1:
-                    out[node] = hashes.tobytes()
-            known.update(out)
-            yield pa.record_batch({"node": pa.array(list(out), pa.int64()), "set": pa.array(list(out.values()), pa.binary())})
-
-    found = texts.mapInArrow(sets, "node long, set binary").join(members.select("node").distinct(), "node", "left_semi")
-    held = stored("held", found.groupBy("node").agg(F.first("set").alias("set")))
+            place = batch.column("doc").to_numpy() & (FILTER_BITS - 1)
+            wanted = (needed.value[place >> 3] >> (place & 7)) & 1 == 1
+            found = [shingles(text.as_py()) for text in batch.column("text").filter(pa.array(wanted))]
+            yield pa.record_batch({
+                "node": pa.array([set_id(x) for x in found], pa.int64()), "set": pa.array([x.tobytes() for x in found], pa.binary())
+            })
+
+    held = stored("held", texts.mapInArrow(sets, "node long, set binary"))
 
     def links(pairs: DataFrame) -> DataFrame:
         a, b = (held.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
