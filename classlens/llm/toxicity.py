@@ -2,7 +2,8 @@
 
 Grades run from 0 (clean) to 3 (severe). All thresholds share one weight vector over sparse text
 features (words and their beginnings): P(grade >= g) = sigmoid(w x - threshold_g). The expected
-severity is the sum of these probabilities.
+severity is the sum of these probabilities. No weight is negative: a text without any sign of
+toxicity is clean, however short.
 
 The labels only say toxic or not, so toxic training documents are graded by how many different
 features typical of toxic documents they hold: the thirds of that count are grades 1, 2 and 3.
@@ -71,6 +72,7 @@ def fit(texts: list[str], toxic: list[bool]) -> tuple[dict[str, float], np.ndarr
         for value, slope, past in ((w, by_w, grown[0]), (thresholds, by_t, grown[1])):
             past += slope**2
             value -= 0.3 * slope / np.sqrt(past + 1e-12)
+        np.maximum(w, 0, out=w)
         thresholds.sort()
     names = list(ids)
     return {names[i]: float(v) for i, v in zip(kept, w)}, thresholds
