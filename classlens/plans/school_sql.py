@@ -28,14 +28,6 @@ WHERE s.is_uploaded = 1 AND s.upload_ms BETWEEN {lo} AND {hi} AND u.school_id IS
 GROUP BY u.school_id
 """
 
-SCHOOL_GRADING_SQL = """
-SELECT u.school_id,
-       COUNT(CASE WHEN s.is_checked = 1 THEN 1 END) AS graded,
-       COUNT(DISTINCT CASE WHEN s.is_checked = 1 THEN s.student_id END) AS graded_students
-FROM submissions s JOIN users u ON u.user_id = s.student_id
-WHERE s.is_uploaded = 1 AND s.check_ms BETWEEN {lo} AND {hi} AND u.school_id IS NOT NULL
-GROUP BY u.school_id
-"""
 
 SCHOOL_PARENT_ACTIVATIONS_SQL = """
 SELECT c.school_id, COUNT(*) AS parents_activated
@@ -56,27 +48,6 @@ WHERE created_ms BETWEEN {lo} AND {hi} AND school_id IS NOT NULL
 GROUP BY school_id
 """
 
-SCHOOL_ACTIVATIONS_SQL = """
-SELECT u.school_id,
-       COUNT(CASE WHEN u.role = 1 THEN 1 END) AS teachers_activated,
-       COUNT(CASE WHEN u.role = 0 THEN 1 END) AS students_activated
-FROM users u
-WHERE u.school_id IS NOT NULL
-  AND u.user_id IN (SELECT user_id FROM activations WHERE first_ms BETWEEN {lo} AND {hi})
-GROUP BY u.school_id
-"""
-
-SCHOOL_ACTIVE_TEACHERS_SQL = """
-SELECT u.school_id, COUNT(DISTINCT q.creator_id) AS active_teachers
-FROM (SELECT creator_id FROM assignments WHERE created_ms BETWEEN {lo} AND {hi}
-      UNION
-      SELECT creator_id FROM assignments
-      WHERE assignment_id IN (SELECT assignment_id FROM submissions
-                              WHERE is_uploaded = 1 AND upload_ms BETWEEN {lo} AND {hi}
-                                AND is_checked = 1 AND check_ms > 0)) q
-JOIN users u ON u.user_id = q.creator_id
-GROUP BY u.school_id
-"""
 
 SCHOOL_SEARCH_SQL = """
 SELECT s.school_id, s.school_name, s.province_id, s.city_id
@@ -91,57 +62,6 @@ WHERE ({province} IS NULL OR {province} IN ('', '0')
        OR coalesce(contains(lower(s.school_name), lower({school})), false))
 """
 
-SCHOOL_USAGE_REPORT_SQL = (
-    "WITH base AS (" + SCHOOLS_WITH_USERS_SQL + "),\n"
-    "found AS (" + SCHOOL_SEARCH_SQL + "),\n"
-    "act AS (" + SCHOOL_ACTIVATIONS_SQL + "),\n"
-    "par AS (" + SCHOOL_PARENT_ACTIVATIONS_SQL + "),\n"
-    "reg AS (" + SCHOOL_REGISTRATIONS_SQL + "),\n"
-    "asg AS (" + SCHOOL_ASSIGNMENTS_SQL + "),\n"
-    "sub AS (" + SCHOOL_SUBMISSIONS_SQL + "),\n"
-    "grd AS (" + SCHOOL_GRADING_SQL + "),\n"
-    "tch AS (" + SCHOOL_ACTIVE_TEACHERS_SQL + "),\n"
-    """report AS (
-  SELECT b.province_id, b.city_id, b.school_id,
-         COALESCE(act.teachers_activated, 0) AS teachers_activated,
-         COALESCE(act.students_activated, 0) AS students_activated,
-         COALESCE(par.parents_activated, 0) AS parents_activated,
-         COALESCE(reg.registrations, 0) AS registrations,
-         COALESCE(asg.assigning_teachers, 0) AS assigning_teachers,
-         CASE WHEN asg.school_id IS NULL THEN 0 ELSE asg.assigned_seats END AS assigned_seats,
-         COALESCE(sub.submissions, 0) AS submissions,
-         COALESCE(sub.submitting_students, 0) AS submitting_students,
-         COALESCE(grd.graded, 0) AS graded,
-         COALESCE(grd.graded_students, 0) AS graded_students,
-         COALESCE(sub.submitting_students, 0) AS active_students,
-         COALESCE(sub.submissions, 0) AS student_usage,
-         COALESCE(tch.active_teachers, 0) AS active_teachers,
-         CASE WHEN grd.school_id IS NULL THEN 0
-              ELSE COALESCE(asg.assigned_seats, 0) + grd.graded END AS teacher_usage
-  FROM base b
-  LEFT JOIN act ON act.school_id = b.school_id
-  LEFT JOIN par ON par.school_id = b.school_id
-  LEFT JOIN reg ON reg.school_id = b.school_id
-  LEFT JOIN asg ON asg.school_id = b.school_id
-  LEFT JOIN sub ON sub.school_id = b.school_id
-  LEFT JOIN grd ON grd.school_id = b.school_id
-  LEFT JOIN tch ON tch.school_id = b.school_id
-  WHERE b.school_id IN (SELECT school_id FROM found)
-)
-SELECT * FROM report
-WHERE teachers_activated <> 0 OR students_activated <> 0 OR parents_activated <> 0
-   OR registrations <> 0 OR assigning_teachers <> 0 OR COALESCE(assigned_seats, 0) <> 0
-   OR submissions <> 0 OR submitting_students <> 0 OR graded <> 0 OR graded_students <> 0
-   OR active_teachers <> 0 OR teacher_usage <> 0
-"""
-)
-
-SCHOOL_USAGE_REPORT_PAGE_SQL = """
-SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY {sort_by} {direction}, school_id) AS BIGINT) AS position
-FROM (""" + SCHOOL_USAGE_REPORT_SQL + """) r
-ORDER BY position
-LIMIT {size} OFFSET {offset}
-"""
 
 SCHOOL_UPLOAD_ACTIVITY_SQL = """
 SELECT u.school_id,

@@ -8,9 +8,10 @@ Writers:
   empty result leaves the day empty). Spark's static ``INSERT OVERWRITE`` of the partition
   directory replaces that day and leaves every other day alone, so a rerun is idempotent.
 
-Each write that completes records its day in a small commit log beside the data
-(``_committed_days``, ignored by Parquet partition discovery). ``read_daily_stats`` shows only
-committed days, so a day interrupted halfway is never visible, and a restarted catch-up redoes it.
+Each write records its day in two small logs beside the data, ignored by Parquet partition
+discovery: ``_started_days`` before and ``_committed_days`` after it. ``read_daily_stats`` hides
+days that were started and never committed, so a day interrupted halfway is not visible, and a
+restarted catch-up redoes it. Days that other jobs wrote, without a log entry, are visible and stay.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from pyspark.sql.utils import AnalysisException
 from classlens.sources.schemas import DAILY_STATS, DAILY_STATS_COLUMNS
 
 COMMIT_LOG = "_committed_days"
+START_LOG = "_started_days"
 
 
-def _log_path(target: str) -> str:
-    return f"{target.rstrip('/')}/{COMMIT_LOG}"
+def _log_path(target: str, log: str) -> str:
+    return f"{target.rstrip('/')}/{log}"
 
 
 def _sql_path(path: str) -> str:
@@ -41,31 +43,36 @@ def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
-def committed_days(spark: SparkSession, target: str) -> DataFrame:
-    log = _read_or_none(spark, _log_path(target), "stat_date date")
+def _logged_days(spark: SparkSession, target: str, log: str) -> DataFrame:
+    log = _read_or_none(spark, _log_path(target, log), "stat_date date")
     if log is None:
         return spark.createDataFrame([], "stat_date date")
     return log.select("stat_date").distinct()
 
 
-def _record(spark: SparkSession, target: str, days: list[date]) -> None:
+def unfinished_days(spark: SparkSession, target: str) -> DataFrame:
+    """Days whose write was started here and never completed."""
+    return _logged_days(spark, target, START_LOG).subtract(_logged_days(spark, target, COMMIT_LOG))
+
+
+def _record(spark: SparkSession, target: str, days: list[date], log: str = COMMIT_LOG) -> None:
     if days:
         spark.createDataFrame([(d,) for d in days], "stat_date date").coalesce(1).write.mode(
             "append"
-        ).parquet(_log_path(target))
+        ).parquet(_log_path(target, log))
 
 
 def read_daily_stats(spark: SparkSession, target: str) -> DataFrame:
-    """Rows of all committed days (empty with the table's schema when nothing was written)."""
+    """Rows of all days but unfinished ones (empty with the table's schema when nothing was written)."""
     data = _read_or_none(spark, target, DAILY_STATS)
     if data is None:
         return spark.createDataFrame([], DAILY_STATS)
-    days = F.broadcast(committed_days(spark, target))  # one row per written day
-    return data.join(days, "stat_date", "left_semi").select(*DAILY_STATS_COLUMNS, "stat_date")
+    days = F.broadcast(unfinished_days(spark, target))  # one row per day at most
+    return data.join(days, "stat_date", "left_anti").select(*DAILY_STATS_COLUMNS, "stat_date")
 
 
 def last_stat_date(spark: SparkSession, target: str) -> date | None:
-    """The greatest committed ``stat_date`` holding rows, or None for an empty table."""
+    """The greatest finished ``stat_date`` holding rows, or None for an empty table."""
     row = read_daily_stats(spark, target).agg(F.max("stat_date").alias("d")).first()
     return None if row is None else row["d"]
 
@@ -73,6 +80,7 @@ def last_stat_date(spark: SparkSession, target: str) -> date | None:
 def append_daily_stats(spark: SparkSession, rows: DataFrame, target: str, day: date) -> None:
     """Append one day's rows (with ``stat_date`` = ``day``); an empty day writes nothing."""
     rows = rows.select(*DAILY_STATS_COLUMNS, "stat_date").where(F.col("stat_date") == F.lit(day))
+    _record(spark, target, [day], START_LOG)
     rows.write.mode("append").partitionBy("stat_date").parquet(target)
     _record(spark, target, [day])
 
@@ -82,6 +90,7 @@ def replace_daily_stats_day(spark: SparkSession, rows: DataFrame, target: str, d
     view = f"classlens_day_{day.strftime('%Y%m%d')}"
     rows.where(F.col("stat_date") == F.lit(day)).select(*DAILY_STATS_COLUMNS).createOrReplaceTempView(view)
     part = f"{target.rstrip('/')}/stat_date={day.isoformat()}"
+    _record(spark, target, [day], START_LOG)
     spark.sql(f"INSERT OVERWRITE DIRECTORY '{_sql_path(part)}' USING parquet SELECT * FROM {view}")
     spark.catalog.dropTempView(view)
     _record(spark, target, [day])
@@ -92,5 +101,6 @@ def replace_daily_stats_days(spark: SparkSession, rows: DataFrame, target: str,
     (dynamic partition overwrite) and days absent from ``rows`` are left alone, so use it only
     for days known to have rows."""
     rows = rows.where(F.col("stat_date").isin(days)).select(*DAILY_STATS_COLUMNS, "stat_date")
+    _record(spark, target, days, START_LOG)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stat_date").parquet(target)
     _record(spark, target, days)

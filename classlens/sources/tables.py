@@ -21,10 +21,6 @@ class SchemaMismatch(ValueError):
     """A stored table whose columns or types differ from its declared schema."""
 
 
-# Paths whose stored schema was already checked, per Spark application.
-_checked: set[tuple[str, str]] = set()
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -37,14 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = T
     """Read one source table with its declared schema, rejecting a stored schema that differs."""
     declared = SOURCE_SCHEMAS[name]
     path = table_path(data_dir, name)
-    key = (spark.sparkContext.applicationId, path)
-    if validate and key not in _checked:
+    if validate:
         stored = spark.read.parquet(path).schema
         if _shape(stored) != _shape(declared):
             raise SchemaMismatch(
                 f"table {name} at {path} has columns {_shape(stored)}, expected {_shape(declared)}"
             )
-        _checked.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -66,9 +60,21 @@ class Tables:
         return {name: getattr(self, name) for name in SOURCE_SCHEMAS}
 
 
+class StoredTables(Tables):
+    """The source tables of a folder; each is read, and its schema checked, when it is first used."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, validate: bool = True):
+        self.__dict__["_read"] = lambda name: read_table(spark, data_dir, name, validate)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SOURCE_SCHEMAS:
+            raise AttributeError(name)
+        return self.__dict__.setdefault(name, self._read(name))
+
+
 def load_tables(spark: SparkSession, data_dir: str, validate: bool = True) -> Tables:
-    """Read all nine source tables from ``data_dir``."""
-    return Tables(**{name: read_table(spark, data_dir, name, validate) for name in SOURCE_SCHEMAS})
+    """The nine source tables in ``data_dir``, read as they are used."""
+    return StoredTables(spark, data_dir, validate)
 
 
 def tables_from_frames(frames: dict[str, DataFrame]) -> Tables:

@@ -9,7 +9,6 @@ partially aggregated group-by). Late rows simply produce a newer value for their
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +23,8 @@ def submissions_stream(spark: SparkSession, path: str, files_per_batch: int | No
     reader = spark.readStream.schema(SUBMISSIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
-        path = path + "*"  # a single stored file, matched by a glob of its own name
-    return reader.parquet(path)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # a pattern that only this name matches: it may be a file
 
 
 def write_batch(df: DataFrame, batch_id: int, target: str) -> None:

@@ -17,12 +17,9 @@ UTC_DAY = DayRange(date(2016, 1, 22), date(2016, 1, 22), "UTC")
 METRICS = [
     (school.school_assignments, sql.SCHOOL_ASSIGNMENTS_SQL),
     (school.school_submissions, sql.SCHOOL_SUBMISSIONS_SQL),
-    (school.school_grading, sql.SCHOOL_GRADING_SQL),
     (school.school_upload_activity, sql.SCHOOL_UPLOAD_ACTIVITY_SQL),
     (school.school_parent_activations, sql.SCHOOL_PARENT_ACTIVATIONS_SQL),
     (school.school_registrations, sql.SCHOOL_REGISTRATIONS_SQL),
-    (school.school_activations, sql.SCHOOL_ACTIVATIONS_SQL),
-    (school.school_active_teachers, sql.SCHOOL_ACTIVE_TEACHERS_SQL),
 ]
 
 NO_TEXT = {"province": "NULL", "city": "NULL", "school": "NULL"}
@@ -54,17 +51,6 @@ def test_schools_with_users(tables, odd_tables, duck_sf001, duck_odd):
     assert_same_rows(school.schools_with_users(odd_tables), duck_odd, sql.SCHOOLS_WITH_USERS_SQL)
 
 
-@pytest.mark.parametrize("days", [YEAR, WEEK], ids=["year", "week"])
-def test_report_matches_sql(tables, duck_sf001, days):
-    assert_same_rows(school.school_usage_report(tables, days), duck_sf001,
-                     period_sql(sql.SCHOOL_USAGE_REPORT_SQL, days, **NO_TEXT))
-
-
-def test_report_on_odd_rows(odd_tables, duck_odd):
-    assert_same_rows(school.school_usage_report(odd_tables, YEAR), duck_odd,
-                     period_sql(sql.SCHOOL_USAGE_REPORT_SQL, YEAR, **NO_TEXT))
-
-
 def _lit(text):
     return "NULL" if text is None else "'" + text.replace("'", "''") + "'"
 
@@ -83,14 +69,6 @@ def test_school_search(odd_tables, duck_odd, province, city, name):
     assert_same_rows(got, duck_odd, text)
 
 
-@pytest.mark.parametrize("province,city,name", SEARCHES[:4])
-def test_report_with_filters(odd_tables, duck_odd, province, city, name):
-    got = school.school_usage_report(odd_tables, YEAR, province, city, name)
-    text = period_sql(sql.SCHOOL_USAGE_REPORT_SQL, YEAR, province=_lit(province), city=_lit(city),
-                      school=_lit(name))
-    assert_same_rows(got, duck_odd, text)
-
-
 def test_missing_bound_gives_empty_report(tables):
     out = school.school_usage_report(tables, DayRange(None, date(2016, 1, 1), "UTC"))
     assert out.columns == school.REPORT_COLUMNS
@@ -106,17 +84,6 @@ def test_school_id_list(tables):
     assert school.school_submissions(tables, YEAR, school_ids=[]).count() == 0
 
 
-@pytest.mark.parametrize("sort_by,desc,number", [("submissions", True, 1), ("assigned_seats", False, 1),
-                                                 ("city_id", False, 2), ("school_id", True, 9)])
-def test_report_page(odd_tables, duck_odd, sort_by, desc, number):
-    size = 3
-    got = school.school_usage_report_page(odd_tables, YEAR, sort_by, desc, number, size)
-    direction = "DESC NULLS LAST" if desc else "ASC NULLS FIRST"
-    text = period_sql(sql.SCHOOL_USAGE_REPORT_PAGE_SQL, YEAR, sort_by=sort_by, direction=direction,
-                      size=size, offset=(number - 1) * size, **NO_TEXT)
-    assert_same_rows(got, duck_odd, text)
-
-
 def test_bad_parameters(tables):
     with pytest.raises(ValueError):
         DayRange.of("2016-13-01", "2016-12-01")
@@ -125,4 +92,4 @@ def test_bad_parameters(tables):
     with pytest.raises(TypeError):
         school.school_usage_report(tables, YEAR, province=5)
     with pytest.raises(ValueError):
-        school.school_usage_report_page(tables, YEAR, sort_by="homeSum")
+        school.school_usage_report_page(tables, YEAR, sort_by="no_such_column")

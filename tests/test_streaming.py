@@ -67,3 +67,16 @@ def test_streaming_daily_stats_equal_batch_days(spark, odd_tables):
     span = DayRange(days[0], days[1], TZ)
     expected = student.daily_stats_for_days(odd_tables, span.first, span.last, TZ, 0).drop("created_ms")
     assert sorted(rows_of_spark(got), key=str) == sorted(rows_of_spark(expected), key=str)
+
+
+def test_stream_reads_only_the_named_file(spark, odd, tmp_path):
+    import shutil
+
+    from classlens.streaming.changelog import submissions_stream
+
+    for name in ("submissions.parquet", "submissions.parquet.bak"):
+        shutil.copyfile(f"{odd}/submissions.parquet", tmp_path / name)
+    stream = submissions_stream(spark, str(tmp_path / "submissions.parquet"))
+    query = stream.writeStream.format("memory").queryName("named_file").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("named_file").count() == spark.read.parquet(f"{odd}/submissions.parquet").count()

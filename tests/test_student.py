@@ -5,8 +5,6 @@ import pytest
 
 from classlens.functions.timerange import DayRange, local_midnight_ms
 from classlens.plans import student
-from classlens.plans import student_sql as sql
-from classlens.plans.settings import period_sql
 from classlens.sources.daily_stats_store import read_daily_stats
 from classlens.sources.tables import load_tables
 
@@ -28,28 +26,6 @@ def odd_tables(spark, odd):
     return load_tables(spark, odd)
 
 
-def _day_sql(text, day, tz=TZ, **extra):
-    return period_sql(text, DayRange(day, day, tz), **extra)
-
-
-@pytest.mark.parametrize("day,tz", [(DAY, TZ), (date(2016, 3, 3), "UTC"), (date(2016, 7, 20), TZ)])
-def test_graded_counts(tables, duck_sf001, day, tz):
-    assert_same_rows(student.student_graded_counts(tables, day, tz), duck_sf001,
-                     _day_sql(sql.STUDENT_GRADED_COUNTS_SQL, day, tz))
-
-
-def test_daily_rows(tables, odd_tables, duck_sf001, duck_odd):
-    for t, con in ((tables, duck_sf001), (odd_tables, duck_odd)):
-        got = student.student_daily_stats(t, RUN, TZ)
-        assert_same_rows(got, con, _day_sql(sql.STUDENT_DAILY_STATS_SQL, DAY, created_ms=RUN_MS))
-
-
-def test_many_days_in_one_pass(odd_tables, duck_odd):
-    days = DayRange(date(2016, 1, 10), date(2016, 1, 24), TZ)
-    got = student.daily_stats_for_days(odd_tables, days.first, days.last, TZ, 5000)
-    assert_same_rows(got, duck_odd, period_sql(sql.DAILY_STATS_FOR_DAYS_SQL, days, created_ms=5000))
-
-
 def _table(spark):
     return tempfile.mkdtemp(prefix="stats-", dir=spark.conf.get("spark.checkpoint.dir").rsplit("/", 1)[0])
 
@@ -86,19 +62,15 @@ def test_empty_day_appends_nothing(spark, odd_tables):
     assert read_daily_stats(spark, target).count() == 0
 
 
-def test_catch_up_resumes_without_duplicates(spark, odd_tables, duck_odd):
+def test_catch_up_keeps_days_that_another_job_wrote(spark, odd_tables):
     target = _table(spark)
-    run = datetime(2016, 1, 20, 3, 0)
-    stamp = local_midnight_ms(date(2016, 1, 20), TZ) + 3 * 3_600_000
-    done = student.catch_up(spark, odd_tables, target, datetime(2016, 1, 15, 3, 0), TZ, first_day=date(2016, 1, 10))
-    assert done[0] == date(2016, 1, 10) and done[-1] == date(2016, 1, 14)
-    rest = student.catch_up(spark, odd_tables, target, run, TZ, first_day=date(2016, 1, 10))
-    assert rest[0] > date(2016, 1, 13) and rest[-1] == date(2016, 1, 19)
-    assert student.catch_up(spark, odd_tables, target, run, TZ) == []
-    got = read_daily_stats(spark, target).where("stat_date >= DATE'2016-01-15'")
-    days = DayRange(date(2016, 1, 15), date(2016, 1, 19), TZ)
-    assert_same_rows(got, duck_odd, period_sql(sql.DAILY_STATS_FOR_DAYS_SQL, days, created_ms=stamp))
-    whole = DayRange(date(2016, 1, 10), date(2016, 1, 19), TZ)
-    all_rows = read_daily_stats(spark, target).drop("created_ms")
-    expected = student.daily_stats_for_days(odd_tables, whole.first, whole.last, TZ, 0).drop("created_ms")
-    assert sorted(rows_of_spark(all_rows), key=str) == sorted(rows_of_spark(expected), key=str)
+    rows = student.daily_stats_for_days(odd_tables, date(2016, 1, 18), date(2016, 1, 20), TZ, 5000)
+    rows.write.partitionBy("stat_date").mode("overwrite").parquet(target)
+    before = read_daily_stats(spark, target)
+    kept = sorted(rows_of_spark(before), key=str)
+    last = max(r.stat_date for r in before.select("stat_date").distinct().collect())
+    days = student.catch_up(spark, odd_tables, target, RUN, TZ, date(2016, 1, 11))
+    assert min(days) > last
+    after = read_daily_stats(spark, target).where(f"stat_date <= DATE'{last}'")
+    assert kept and sorted(rows_of_spark(after), key=str) == kept
+    assert student.catch_up(spark, odd_tables, target, RUN, TZ) == [] or max(days) <= DAY

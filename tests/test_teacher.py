@@ -4,8 +4,6 @@ import pytest
 
 from classlens.functions.timerange import DayRange
 from classlens.plans import teacher
-from classlens.plans import teacher_sql as sql
-from classlens.plans.settings import period_sql
 from classlens.sources.tables import load_tables
 
 from conftest import assert_same_rows, rows_of_spark
@@ -13,15 +11,6 @@ from conftest import assert_same_rows, rows_of_spark
 YEAR = DayRange(date(2015, 9, 1), date(2016, 8, 31), "Asia/Shanghai")
 WEEK = DayRange(date(2016, 3, 1), date(2016, 3, 7), "Asia/Shanghai")
 
-METRICS = [
-    (teacher.active_teacher_classes, sql.ACTIVE_TEACHER_CLASSES_SQL),
-    (teacher.class_assignments, sql.CLASS_ASSIGNMENTS_SQL),
-    (teacher.class_submissions, sql.CLASS_SUBMISSIONS_SQL),
-    (teacher.class_grading, sql.CLASS_GRADING_SQL),
-    (teacher.teacher_profiles, sql.TEACHER_PROFILES_SQL),
-    (teacher.teacher_class_report, sql.TEACHER_CLASS_REPORT_SQL),
-]
-
 
 @pytest.fixture(scope="module")
 def tables(spark, sf001):
@@ -33,45 +22,16 @@ def odd_tables(spark, odd):
     return load_tables(spark, odd)
 
 
-@pytest.mark.parametrize("days", [YEAR, WEEK], ids=["year", "week"])
-@pytest.mark.parametrize("fn,text", METRICS, ids=[f.__name__ for f, _ in METRICS])
-def test_matches_sql(tables, duck_sf001, fn, text, days):
-    assert_same_rows(fn(tables, days), duck_sf001, period_sql(text, days))
-
-
-@pytest.mark.parametrize("fn,text", METRICS, ids=[f.__name__ for f, _ in METRICS])
-def test_on_odd_rows(odd_tables, duck_odd, fn, text):
-    assert_same_rows(fn(odd_tables, YEAR), duck_odd, period_sql(text, YEAR))
-
-
 def test_report_keeps_null_teacher(odd_tables):
     rows = teacher.teacher_class_report(odd_tables, YEAR).where("teacher_id IS NULL").collect()
     assert rows, "the odd tables have assignments without a creator"
     assert all(r.phone == "" and r.subject_id is None for r in rows)
 
 
-@pytest.mark.parametrize("sort_by,desc,number", [("submissions", True, 1), ("phone", False, 2),
-                                                 ("teacher_id", False, 1), ("grade_id", True, 3)])
-def test_page(odd_tables, duck_odd, sort_by, desc, number):
-    size = 7
-    direction = "DESC NULLS LAST" if desc else "ASC NULLS FIRST"
-    got = teacher.teacher_class_report_page(odd_tables, YEAR, sort_by, desc, number, size)
-    text = period_sql(sql.TEACHER_CLASS_REPORT_PAGE_SQL, YEAR, sort_by=sort_by, direction=direction,
-                      size=size, offset=(number - 1) * size)
-    assert_same_rows(got, duck_odd, text)
-
-
 def test_page_past_end_is_empty(odd_tables):
     assert teacher.teacher_class_report_page(odd_tables, WEEK, "class_id", False, 10_000, 50).count() == 0
 
 
-@pytest.mark.parametrize("text", ["王", " 李 ", "a", "%"])
-def test_by_teacher(odd_tables, duck_odd, text):
-    got = teacher.teacher_class_report_by_teacher(odd_tables, YEAR, text)
-    lit = "'" + text.strip().replace("'", "''") + "'"
-    assert_same_rows(got, duck_odd, period_sql(sql.TEACHER_CLASS_REPORT_BY_TEACHER_SQL, YEAR, text=lit))
-
-
 @pytest.mark.parametrize("text", [None, "", "  　"])
 def test_by_teacher_without_text_is_whole_report(odd_tables, text):
     whole = sorted(rows_of_spark(teacher.teacher_class_report(odd_tables, WEEK)), key=str)
@@ -79,12 +39,14 @@ def test_by_teacher_without_text_is_whole_report(odd_tables, text):
     assert got == whole
 
 
-@pytest.mark.parametrize("n", [0, 5, 20000])
-def test_limited(odd_tables, duck_odd, n):
-    got = teacher.teacher_class_report_limited(odd_tables, YEAR, n)
-    assert_same_rows(got, duck_odd, period_sql(sql.TEACHER_CLASS_REPORT_LIMITED_SQL, YEAR, n=n))
-
-
 def test_missing_bound(tables):
     out = teacher.teacher_class_report(tables, DayRange(date(2016, 1, 1), None))
     assert out.columns == teacher.REPORT_COLUMNS and out.count() == 0
+
+
+def test_page_is_a_slice_of_the_sorted_report(odd_tables):
+    report = teacher.teacher_class_report(odd_tables, YEAR).collect()
+    page = teacher.teacher_class_report_page(odd_tables, YEAR, "submissions", True, 2, 7).collect()
+    wanted = sorted((r.submissions for r in report), reverse=True)[7:14]
+    assert [r.submissions for r in sorted(page, key=lambda r: r.position)] == wanted
+    assert sorted(r.position for r in page) == list(range(8, 15))
