@@ -33,6 +33,8 @@ WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 REMEMBERED = 600_000
 LONGEST_WORD = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Most substrings are no pieces: a table of 2^20 marks, by other bits of the hash, tells without a search.
+MARK_BITS, MARK_FACTOR = 20, np.uint64(0xD6E8FEB86659FD93)
 ALONE = np.iinfo(np.int64).max
 
 
@@ -50,7 +52,7 @@ class PieceModel:
         self.byte_ids = [source.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes = {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.silent = {i for i in range(len(self.pieces)) if source.is_control(i)}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
         #: Place in the order of merges; single characters come before all.
         self.rank = {p: -source.get_score(i) for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
@@ -76,16 +78,22 @@ class PieceModel:
                 usable.append(i)
                 self.left[i], self.right[i] = (self.ids.get(p, n - 1) for p in parts[1])
         keys = np.array([self.hash[i] for i in self.ids.values()], np.uint64)
-        self.all_keys, self.all_ids = self._sorted(keys, np.array(list(self.ids.values())))
-        self.keys, self.key_ids = self._sorted(self.hash[usable], np.array(usable))
+        self.every = self._sorted(keys, np.array(list(self.ids.values())))
+        self.usable = self._sorted(self.hash[usable], np.array(usable))
+        self.raw = [self.bytes.get(i, b"" if i in self.silent else p.encode()) for i, p in enumerate(self.pieces)]
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}}
 
     @staticmethod
-    def _sorted(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _mark(keys: np.ndarray) -> np.ndarray:
+        return (keys * MARK_FACTOR) >> np.uint64(64 - MARK_BITS)
+
+    def _sorted(self, keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         by = np.argsort(keys)
-        return keys[by], ids[by]
+        marks = np.zeros(1 << MARK_BITS, bool)
+        marks[self._mark(keys)] = True
+        return keys[by], ids[by], marks
 
     def _hash(self, text: str) -> np.uint64:
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
@@ -104,10 +112,15 @@ class PieceModel:
             last = parts[i], parts[i + 1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
-    @staticmethod
-    def find(keys: np.ndarray, ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, ids[at], -1)
+    def find(self, table: tuple[np.ndarray, np.ndarray, np.ndarray], wanted: np.ndarray) -> np.ndarray:
+        """The ids of the wanted hashes, or -1."""
+        keys, ids, marks = table
+        out = np.full(wanted.shape, -1)
+        likely = np.nonzero(marks[self._mark(wanted)])
+        some = wanted[likely]
+        at = np.minimum(np.searchsorted(keys, some), len(keys) - 1)
+        out[likely] = np.where(keys[at] == some, ids[at], -1)
+        return out
 
     def fit(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging the joined characters of two pieces gives the two pieces again.
@@ -124,7 +137,7 @@ class PieceModel:
         while len(index):
             joined = self.hash[a] + self.hash[b] * self.powers[np.minimum(self.length[a], self.longest)]
             short = self.length[a] + self.length[b] <= self.longest
-            both = np.where(short, self.find(self.all_keys, self.all_ids, joined), -1)
+            both = np.where(short, self.find(self.every, joined), -1)
             crossed = (both >= 0) & (self.order[both] < limit)
             good[index[crossed]] = False
             undo_a = self.order[a] > self.order[b]
@@ -146,7 +159,7 @@ class PieceModel:
         hashes = np.zeros((rows, size), np.uint64)
         for n in range(most):
             hashes = hashes[:, min(n, 1) :] * BASE + values[:, : size - n]
-            ending[:, n:, n] = self.find(self.keys, self.key_ids, hashes)
+            ending[:, n:, n] = self.find(self.usable, hashes)
         ending[:, :, 0][ending[:, :, 0] < 0] = len(self.pieces)
         last = np.full((rows, size), -1)
         for end in range(size):
@@ -159,7 +172,8 @@ class PieceModel:
             np.maximum.at(last[:, end], row[fits], piece[fits])
         return last
 
-    def encode_words(self, words: list[str]) -> dict[str, list[int]]:
+    def encode_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+        """Ids of each word, as tuples: the garbage collector need not visit them again and again."""
         found = {}
         groups: dict[int, list[str]] = {}
         for word in words:
@@ -171,19 +185,40 @@ class PieceModel:
             for at in range(0, len(group), 20_000):
                 some = group[at : at + 20_000]
                 points = np.frombuffer("".join(some).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, size)
-                for word, path in zip(some, self.segment(points).tolist()):
-                    ids, end = [], size
-                    while end:
-                        piece = path[end - 1]
-                        if piece == len(self.pieces):
-                            ids.extend(self.byte_ids[b] for b in reversed(word[end - 1].encode("utf-8", "replace")))
-                            end -= 1
-                        else:
-                            ids.append(piece)
-                            end -= len(self.pieces[piece])
-                    found[word] = ids[::-1]
+                counts, pieces, strange = self.follow(self.segment(points))
+                ends = np.cumsum(counts).tolist()
+                for word, start, end in zip(some, [0, *ends], ends):
+                    found[word] = pieces[start:end]
+                for i in strange:
+                    found[some[i]] = self._with_bytes(some[i], found[some[i]])
         return found
 
+    def follow(self, last: np.ndarray) -> tuple[np.ndarray, tuple[int, ...], list[int]]:
+        """All words' back pointers at once: how many pieces each word has, the pieces of all words
+        in order, and which words hold unknown characters."""
+        rows, size = last.shape
+        path, counts = np.full((rows, size), -1), np.zeros(rows, np.int64)
+        on, end = np.arange(rows), np.full(rows, size)
+        for column in range(size - 1, -1, -1):
+            piece = last[on, end - 1]
+            path[on, column] = piece
+            counts[on] += 1
+            end = end - self.length[piece]
+            on, end = on[end > 0], end[end > 0]
+            if not len(on):
+                break
+        return counts, tuple(path[path >= 0].tolist()), np.flatnonzero((path == len(self.pieces)).any(axis=1)).tolist()
+
+    def _with_bytes(self, word: str, pieces: tuple[int, ...]) -> tuple[int, ...]:
+        ids, at = [], 0
+        for piece in pieces:
+            if piece == len(self.pieces):
+                ids.extend(self.byte_ids[b] for b in word[at].encode("utf-8", "replace"))
+            else:
+                ids.append(piece)
+            at += int(self.length[piece])
+        return tuple(ids)
+
     def merge_long(self, word: str) -> list[str]:
         """Pieces of a very long word or a run of spaces, by a heap of possible merges."""
         parts: list[str | None] = list(word)
@@ -203,13 +238,13 @@ class PieceModel:
                     heapq.heappush(heap, (self.rank[joined], left, parts[left], parts[right]))
         return [p for p in parts if p is not None]
 
-    def _ids(self, parts: list[str]) -> list[int]:
-        return [
+    def _ids(self, parts: list[str]) -> tuple[int, ...]:
+        return tuple(
             i for p in parts
             for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode("utf-8", "replace")])
-        ]
+        )
 
-    def encode(self, texts: list[str | None], known: dict[str, list[int]]) -> list[list[int] | None]:
+    def encode(self, texts: list[str | None], known: dict[str, tuple[int, ...]]) -> list[list[int] | None]:
         """Ids of every text; ``known`` keeps the words met so far."""
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         new = {w for words in split for w in words if w not in known}
@@ -222,10 +257,7 @@ class PieceModel:
     def decode(self, ids: list[int] | None) -> str | None:
         if ids is None:
             return None
-        raw = b"".join(
-            self.bytes[i] if i in self.bytes else b"" if i in self.silent else self.pieces[i].encode() for i in ids
-        )
-        text = raw.decode("utf-8", "replace").replace(SPACE, " ")
+        text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")
         return text[1:] if text[:1] == " " else text
 
 
@@ -265,7 +297,12 @@ def decode_ids(df: DataFrame, model_file: str, ids_col: str = "piece_ids", text_
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(slices, batches)):
-            texts = pa.array([model.value.decode(x) for x in batch.column(at).to_pylist()], pa.string())
+            ids = batch.column(at)
+            flat, ends = ids.flatten().to_numpy().tolist(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+            texts = pa.array(
+                [model.value.decode(flat[a:b]) if there else None for there, a, b in zip(ids.is_valid().to_pylist(), [0, *ends], ends)],
+                pa.string(),
+            )
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, text_col])
 
     return kept.mapInArrow(decode, StructType([*kept.schema, StructField(text_col, StringType())]))
