@@ -1,9 +1,9 @@
 """Fast approximate dashboards, heavy-hitter assignments and upload work sessions.
 
-Approximate distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) at a 2% relative
-standard deviation: sketches merge map-side, so a hot school costs one sketch per task instead of
-a shuffle of its students. Approximate quantiles use ``percentile_approx`` with an accuracy whose
-rank error (1 / accuracy of the group size) is well inside one percent.
+Distinct students are counted after reducing uploads to one row per student (and day) and joining
+those to schools. This moves less data than a sketch of every upload, and small groups are exact.
+Approximate quantiles use ``percentile_approx`` with an accuracy whose rank error (1 / accuracy of
+the group size) is well inside one percent.
 """
 
 from __future__ import annotations
@@ -18,35 +18,35 @@ from classlens.plans.activity import graded_latencies
 from classlens.plans.settings import DEFAULT_PERIOD, DEFAULT_TZ
 from classlens.sources.tables import Tables, load_tables
 
-DISTINCT_RSD = 0.02
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.001
 SESSION_GAP_MS = 1_800_000
 
 
-def _uploads_with_school(t: Tables, where: F.Column) -> DataFrame:
-    rows = t.submissions.where(where & F.col("student_id").isNotNull()).select("student_id", "upload_ms")
-    users = t.users.where(F.col("school_id").isNotNull()).select(F.col("user_id").alias("student_id"), "school_id")
-    return rows.join(users, "student_id")
+def _uploads_by_school(t: Tables, where: F.Column, *by: F.Column) -> DataFrame:
+    """Per school and ``by``: ``uploads`` and distinct uploading ``students``."""
+    rows = t.submissions.where(where & F.col("student_id").isNotNull()).select("student_id", *by)
+    keys = [c for c in rows.columns if c != "student_id"]
+    per_student = rows.groupBy("student_id", *keys).agg(F.count("*").alias("n"))
+    users = t.users.where(F.col("school_id").isNotNull()).groupBy(
+        F.col("user_id").alias("student_id"), "school_id"
+    ).agg(F.count("*").alias("copies"))
+    return per_student.join(users, "student_id").groupBy("school_id", *keys).agg(
+        F.sum(F.col("n") * F.col("copies")).alias("uploads"), F.count("*").alias("students")
+    )
 
 
 def approx_students_by_school(t: Tables, days: DayRange) -> DataFrame:
-    """Per school: exact uploads in range and approximate distinct uploading students."""
-    rows = _uploads_with_school(t, (F.col("is_uploaded") == 1) & days.contains("upload_ms"))
-    return rows.groupBy("school_id").agg(
-        F.count("*").alias("submissions"),
-        F.approx_count_distinct("student_id", DISTINCT_RSD).alias("submitting_students"),
-    )
+    """Per school: uploads in range and distinct uploading students."""
+    rows = _uploads_by_school(t, (F.col("is_uploaded") == 1) & days.contains("upload_ms"))
+    return rows.withColumnsRenamed({"uploads": "submissions", "students": "submitting_students"})
 
 
 def approx_active_students_daily(t: Tables, d1, d2, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Per school and local day: exact uploads and approximate distinct uploading students."""
+    """Per school and local day: uploads and distinct uploading students."""
     days = DayRange(as_date(d1, "d1"), as_date(d2, "d2"), check_zone(tz))
-    rows = _uploads_with_school(t, (F.col("is_uploaded") == 1) & days.covers_whole_days("upload_ms"))
-    return rows.groupBy("school_id", local_date("upload_ms", tz).alias("day")).agg(
-        F.count("*").alias("uploads"),
-        F.approx_count_distinct("student_id", DISTINCT_RSD).alias("students"),
-    )
+    uploaded = (F.col("is_uploaded") == 1) & days.covers_whole_days("upload_ms")
+    return _uploads_by_school(t, uploaded, local_date("upload_ms", tz).alias("day"))
 
 
 def approx_grading_latency_quantiles(t: Tables, days: DayRange) -> DataFrame:
@@ -84,28 +84,23 @@ def student_upload_sessions(t: Tables, gap_ms: int = SESSION_GAP_MS) -> DataFram
     """Each student's uploads split into work sessions: a new session starts when an upload comes
     more than ``gap_ms`` after the previous one.
 
-    Upload times are first reduced to distinct (student, time) rows, so repeated rows never enter
-    the ordered window; each window partition holds one student's distinct upload times.
+    Uploads are first reduced to distinct (student, time, assignment) rows, so repeated rows never
+    enter the ordered window; each window partition holds one student's.
     """
     rows = t.submissions.where(
         (F.col("is_uploaded") == 1) & (F.col("upload_ms") > 0) & F.col("student_id").isNotNull()
     )
-    times = rows.groupBy("student_id", "upload_ms").agg(F.count("*").alias("n"))
-    w = Window.partitionBy("student_id").orderBy("upload_ms")
+    times = rows.groupBy("student_id", "upload_ms", "assignment_id").agg(F.count("*").alias("n"))
+    w = Window.partitionBy("student_id").orderBy("upload_ms", "assignment_id")
     gap = F.col("upload_ms") - F.lag("upload_ms").over(w)
     starts = F.when(gap.isNull() | (gap > gap_ms), F.col("upload_ms"))
-    labeled = times.withColumn("session_start", F.max(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = labeled.groupBy("student_id", "session_start").agg(
-        F.max("upload_ms").alias("session_end"), F.sum("n").cast("bigint").alias("uploads")
-    )
-    assignments = (
-        rows.select("student_id", "upload_ms", "assignment_id")
-        .join(labeled.select("student_id", "upload_ms", "session_start"), ["student_id", "upload_ms"])
-        .groupBy("student_id", "session_start")
-        .agg(F.count_distinct("assignment_id").alias("assignments"))
+    labeled = times.withColumn("start", starts).withColumn(
+        "session_start", F.max("start").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    return sessions.join(assignments, ["student_id", "session_start"]).select(
-        "student_id", "session_start", "session_end", "uploads", "assignments"
+    return labeled.groupBy("student_id", "session_start").agg(
+        F.max("upload_ms").alias("session_end"),
+        F.sum("n").cast("bigint").alias("uploads"),
+        F.count_distinct("assignment_id").alias("assignments"),
     )
 
 

@@ -1,17 +1,16 @@
 """Predicting whether an uploaded answer gets graded.
 
-Training rows are answers uploaded before a cut-off instant; their outcome is whether they were
-graded. Features come from Spark joins and aggregations over the same tables, all computed from
-the training period only, so nothing about a scored answer's own outcome leaks into it:
+Training rows are answers uploaded before a cut-off instant; their label is whether they had been
+graded by then. Every uploaded answer gets a probability. The features are:
 
-* the assignment creator's grading rate and volume before the cut-off (smoothed toward the
+* the grading rate and volume of the assignment's creator in earlier periods (smoothed toward the
   overall rate, so a teacher with few answers gets a prior-weighted rate),
-* the assignment's grading rate before the cut-off, smoothed the same way,
+* the assignment's grading rate in earlier periods, smoothed the same way,
 * seats handed out, platform content, class grade,
 * local hour and weekday of the upload, and how many days after the assignment it came.
 
-The model is Spark ML logistic regression, trained and applied on executors. Answers uploaded at
-or after the cut-off are scored.
+Rates only count periods before the answer's own, and none after the cut-off, so no answer's
+outcome enters its own features. The model is Spark ML logistic regression.
 """
 
 from __future__ import annotations
@@ -23,39 +22,52 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classlens.functions.timerange import MS_PER_DAY, iso_weekday, local_date, local_datetime_ms, local_hour
 from classlens.plans.settings import DEFAULT_TZ
 from classlens.sources.tables import Tables, load_tables
+from classlens.sources.workspace import shared_dir
 
 # Pseudo-count that pulls a small group's grading rate toward the overall rate.
 PRIOR_WEIGHT = 20.0
+# Length of the periods by which past grading is counted.
+PERIOD_DAYS = 30
+# Days between assignment and upload are held within these bounds, so that wrong dates do not outweigh the rest.
+LAG_BOUNDS = (-30.0, 60.0)
 DEFAULT_CUTOFF = datetime(2016, 9, 1, 0, 0)
 
-NUMERIC = ["teacher_rate", "teacher_volume", "assignment_rate", "seats", "platform", "grade",
+NUMERIC = ["teacher_rate", "teacher_rate_volume", "assignment_rate", "seats", "platform", "grade",
            "lag_days", "hour"]
 
 
-def _smoothed_rate(train: DataFrame, key: str, overall: F.Column, name: str) -> DataFrame:
-    return train.groupBy(key).agg(
+def _with_past_rate(rows: DataFrame, key: str, overall: F.Column, name: str) -> DataFrame:
+    """``rows`` with the key's smoothed grading rate in earlier periods and the log of its answers."""
+    earlier = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    per_period = rows.where(F.col(key).isNotNull()).groupBy(key, "period").agg(
         F.sum("label").alias("g"), F.count("*").alias("n")
-    ).select(
-        key,
-        ((F.col("g") + overall * F.lit(PRIOR_WEIGHT)) / (F.col("n") + F.lit(PRIOR_WEIGHT))).alias(name),
-        F.log1p(F.col("n")).alias(f"{name}_n"),
+    )
+    past = per_period.select(key, "period", F.sum("g").over(earlier).alias("g"), F.sum("n").over(earlier).alias("n"))
+    g, n = (F.coalesce(F.col(c), F.lit(0)) for c in "gn")
+    return (
+        rows.join(past, [key, "period"], "left")
+        .withColumn(name, (g + overall * F.lit(PRIOR_WEIGHT)) / (n + F.lit(PRIOR_WEIGHT)))
+        .withColumn(f"{name}_volume", F.log1p(n))
+        .drop("g", "n")
     )
 
 
-def answer_features(t: Tables, cutoff_ms: int, tz: str) -> DataFrame:
+def answer_features(t: Tables, cutoff_ms: int, tz: str, lag_bounds: tuple[float, float] = LAG_BOUNDS) -> DataFrame:
     """One row per uploaded answer with its outcome, split flag and features."""
-    answers = t.submissions.where(
-        (F.col("is_uploaded") == 1) & (F.col("upload_ms") > 0) & F.col("student_id").isNotNull()
-    ).select(
-        "student_id", "assignment_id", "upload_ms",
-        F.coalesce(F.col("is_checked") == 1, F.lit(False)).cast("double").alias("label"),
-        (F.col("upload_ms") < F.lit(cutoff_ms)).alias("is_train"),
+    is_train = F.coalesce(F.col("upload_ms") < F.lit(cutoff_ms), F.lit(False))
+    graded = F.coalesce(F.col("is_checked") == 1, F.lit(False))
+    answers = t.submissions.where(F.col("is_uploaded") == 1).select(
+        "student_id", "assignment_id", "upload_ms", is_train.alias("is_train"), graded.cast("int").alias("graded"),
+        (graded & F.coalesce(F.col("check_ms") < F.lit(cutoff_ms), F.lit(False))).cast("double").alias("label"),
+        # All answers after the cut-off are in one last period.
+        F.when(is_train, F.floor(F.col("upload_ms") / F.lit(PERIOD_DAYS * MS_PER_DAY)))
+        .otherwise(F.lit(cutoff_ms)).alias("period"),
     )
     platform = t.homeworks.where(F.col("platform_id") > 0).select("homework_id").distinct().withColumn(
         "platform", F.lit(1.0))
@@ -65,27 +77,19 @@ def answer_features(t: Tables, cutoff_ms: int, tz: str) -> DataFrame:
         .join(t.classes.select("class_id", "grade_id"), "class_id", "left")
     )
     rows = answers.join(assignments, "assignment_id", "left")
-    train = rows.where("is_train")
-    overall = train.select(F.avg("label")).scalar()
-    teacher = _smoothed_rate(train, "creator_id", overall, "teacher_rate").withColumnRenamed(
-        "teacher_rate_n", "teacher_volume")
-    assignment = _smoothed_rate(train, "assignment_id", overall, "assignment_rate").drop("assignment_rate_n")
-    lag = (F.col("upload_ms") - F.col("created_ms")) / F.lit(float(MS_PER_DAY))
-    return (
-        rows.join(teacher, "creator_id", "left")
-        .join(assignment, "assignment_id", "left")
-        .select(
-            "student_id", "assignment_id", "upload_ms", "label", "is_train",
-            F.coalesce(F.col("teacher_rate"), overall).alias("teacher_rate"),
-            F.coalesce(F.col("teacher_volume"), F.lit(0.0)).alias("teacher_volume"),
-            F.coalesce(F.col("assignment_rate"), overall).alias("assignment_rate"),
-            F.log1p(F.coalesce(F.col("member_total"), F.lit(0)).cast("double")).alias("seats"),
-            F.coalesce(F.col("platform"), F.lit(0.0)).alias("platform"),
-            F.coalesce(F.col("grade_id"), F.lit(0)).cast("double").alias("grade"),
-            F.least(F.greatest(F.coalesce(lag, F.lit(0.0)), F.lit(-30.0)), F.lit(60.0)).alias("lag_days"),
-            local_hour("upload_ms", tz).cast("double").alias("hour"),
-            iso_weekday(local_date("upload_ms", tz)).cast("double").alias("weekday"),
-        )
+    overall = answers.where("is_train").select(F.avg("label")).scalar()
+    rows = _with_past_rate(rows, "creator_id", overall, "teacher_rate")
+    rows = _with_past_rate(rows, "assignment_id", overall, "assignment_rate")
+    lag = F.coalesce((F.col("upload_ms") - F.col("created_ms")) / F.lit(float(MS_PER_DAY)), F.lit(0.0))
+    return rows.select(
+        "student_id", "assignment_id", "upload_ms", "graded", "label", "is_train",
+        "teacher_rate", "teacher_rate_volume", "assignment_rate",
+        F.log1p(F.coalesce(F.col("member_total"), F.lit(0)).cast("double")).alias("seats"),
+        F.coalesce(F.col("platform"), F.lit(0.0)).alias("platform"),
+        F.coalesce(F.col("grade_id"), F.lit(0)).cast("double").alias("grade"),
+        F.least(F.greatest(lag, F.lit(lag_bounds[0])), F.lit(lag_bounds[1])).alias("lag_days"),
+        F.coalesce(local_hour("upload_ms", tz), F.lit(0)).cast("double").alias("hour"),
+        F.coalesce(iso_weekday(local_date("upload_ms", tz)), F.lit(0)).cast("double").alias("weekday"),
     )
 
 
@@ -97,16 +101,14 @@ def _pipeline() -> Pipeline:
 
 
 def grading_propensity(t: Tables, cutoff: datetime | int = DEFAULT_CUTOFF, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Answers uploaded at or after ``cutoff`` with the predicted probability of being graded,
-    from a model trained on earlier answers. Also returns the actual outcome (``graded``)."""
+    """Every uploaded answer with the predicted probability of being graded, from a model trained on
+    what was known at ``cutoff``, and its actual outcome (``graded``)."""
     cutoff_ms = cutoff if isinstance(cutoff, int) else local_datetime_ms(cutoff, tz)
-    features = answer_features(t, cutoff_ms, tz)
+    shared_dir(t.submissions.sparkSession)
+    features = answer_features(t, cutoff_ms, tz).checkpoint()  # every fitting step reads them
     fitted = _pipeline().fit(features.where("is_train"))
-    scored = fitted.transform(features.where(~F.col("is_train")))
-    return scored.select(
-        "student_id", "assignment_id", "upload_ms",
-        vector_to_array("probability")[1].alias("probability"),
-        F.col("label").cast("int").alias("graded"),
+    return fitted.transform(features).select(
+        "student_id", "assignment_id", "upload_ms", vector_to_array("probability")[1].alias("probability"), "graded"
     )
 
 

@@ -7,7 +7,7 @@ so summing ``graded`` over rows double-counts; a student in none gets one row wi
 
 Scale: answers are reduced to one row per student and day before the membership join, so the
 join is bounded by active students, not answers. A multi-day catch-up computes every missing day
-in one pass, checkpoints it to the shared folder, and then writes the days one by one.
+in one pass, stages it by day in the shared folder, and then writes each day from its own part.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ from classlens.sources.daily_stats_store import (
     read_daily_stats,
     replace_daily_stats_day,
 )
-from classlens.sources.schemas import DAILY_STATS_COLUMNS
+from classlens.sources.schemas import DAILY_STATS, DAILY_STATS_COLUMNS
 from classlens.sources.tables import Tables, load_tables
-from classlens.sources.workspace import fresh_path, shared_dir
+from classlens.sources.workspace import fresh_path
 
 
 def run_instant_ms(run_time: datetime | int, tz: str) -> int:
@@ -142,8 +142,9 @@ def catch_up(spark: SparkSession, t: Tables, target: str, run_time: datetime | i
     end = report_day(run_time, tz)
     if start > end:
         return []
-    shared_dir(spark)  # checkpoints go to the cluster's shared folder
-    staged = daily_stats_for_days(t, start, end, tz, run_stamp_ms(run_time, tz)).checkpoint()
+    path = fresh_path(spark, "daily_stats_staged")
+    daily_stats_for_days(t, start, end, tz, run_stamp_ms(run_time, tz)).write.partitionBy("stat_date").parquet(path)
+    staged = spark.read.schema(DAILY_STATS).parquet(path)
     days = DayRange(start, end, tz).days()
     for d in days:
         replace_daily_stats_day(spark, staged, target, d)

@@ -49,6 +49,13 @@ def test_daily_students_close_to_exact(odd_tables):
     _within([got[k].students for k in exact], [exact[k].uploaders for k in exact])
 
 
+def test_small_groups_are_counted_exactly(tables):
+    days = "2015-09-01", "2016-08-31", "Asia/Shanghai"
+    exact = {(r.school_id, r.day): r.uploaders for r in trends.school_usage_daily(tables, *days).collect() if r.uploads > 0}
+    got = {(r.school_id, r.day): r.students for r in approximate.approx_active_students_daily(tables, *days).collect()}
+    assert got == exact
+
+
 def test_latency_quantiles_within_rank_error(odd_tables):
     lat = {}
     for r in activity.graded_latencies(odd_tables, YEAR).collect():
