@@ -6,7 +6,8 @@ counts, which streaming aggregation cannot keep, are maintained one level finer
 and rolled up when the current table is read: each student's row holds a count, so the rollup
 is a sum and a count of rows.
 
-Static dimensions (users, assignments, memberships) are joined to the stream as static tables.
+The stream itself is only aggregated, by its own columns, so a hot assignment or school is reduced
+before any shuffle. Schools, teachers and classes are attached when the current table is read.
 """
 
 from __future__ import annotations
@@ -33,24 +34,20 @@ def graded_counts_stream(stream: DataFrame, tz: str) -> DataFrame:
     )
 
 
-def school_uploads_stream(stream: DataFrame, users: DataFrame, tz: str) -> DataFrame:
-    """Per (school, local day, student): uploads; the student's school comes from static users."""
+def student_uploads_stream(stream: DataFrame, tz: str) -> DataFrame:
+    """Per (student, local day): uploads."""
     uploads = stream.where(
         (F.col("is_uploaded") == 1) & (F.col("upload_ms") > 0) & F.col("student_id").isNotNull()
     )
-    schools = users.where(F.col("school_id").isNotNull()).select(F.col("user_id").alias("student_id"), "school_id")
-    return uploads.join(schools, "student_id").groupBy(
-        "school_id", local_date("upload_ms", tz).alias("day"), "student_id"
-    ).agg(F.count("*").alias("n"))
+    return uploads.groupBy("student_id", local_date("upload_ms", tz).alias("day")).agg(F.count("*").alias("n"))
 
 
-def teacher_grading_stream(stream: DataFrame, assignments: DataFrame, tz: str) -> DataFrame:
-    """Per (creator, class, local day, student): graded answers; unknown assignments keep nulls."""
+def assignment_grading_stream(stream: DataFrame, tz: str) -> DataFrame:
+    """Per (assignment, local day of grading, student): graded answers."""
     graded = stream.where((F.col("is_checked") == 1) & (F.col("check_ms") > 0))
-    owners = assignments.select("assignment_id", F.col("creator_id").alias("teacher_id"), "class_id")
-    return graded.join(owners, "assignment_id", "left").groupBy(
-        "teacher_id", "class_id", local_date("check_ms", tz).alias("day"), "student_id"
-    ).agg(F.count("*").alias("n"))
+    return graded.groupBy("assignment_id", local_date("check_ms", tz).alias("day"), "student_id").agg(
+        F.count("*").alias("n")
+    )
 
 
 def assignment_progress_stream(stream: DataFrame) -> DataFrame:
@@ -87,16 +84,24 @@ def maintain_student_graded_counts(job: StreamJob, stream: DataFrame, tz: str =
 
 
 def maintain_school_daily_uploads(job: StreamJob, stream: DataFrame, t: Tables, tz: str = DEFAULT_TZ) -> DataFrame:
-    run_to_end(school_uploads_stream(stream, t.users, tz), job.changes, job.checkpoint)
-    per_student = latest(job.spark, job.changes, ["school_id", "day", "student_id"], ["n"])
-    return per_student.groupBy("school_id", "day").agg(
-        F.sum("n").cast("bigint").alias("uploads"), F.count("*").alias("students")
+    run_to_end(student_uploads_stream(stream, tz), job.changes, job.checkpoint)
+    per_student = latest(job.spark, job.changes, ["student_id", "day"], ["n"])
+    schools = t.users.where(F.col("school_id").isNotNull()).groupBy(
+        F.col("user_id").alias("student_id"), "school_id"
+    ).agg(F.count("*").alias("copies"))
+    return per_student.join(schools, "student_id").groupBy("school_id", "day").agg(
+        F.sum(F.col("n") * F.col("copies")).alias("uploads"), F.count("*").alias("students")
     )
 
 
 def maintain_teacher_daily_grading(job: StreamJob, stream: DataFrame, t: Tables, tz: str = DEFAULT_TZ) -> DataFrame:
-    run_to_end(teacher_grading_stream(stream, t.assignments, tz), job.changes, job.checkpoint)
-    per_student = latest(job.spark, job.changes, ["teacher_id", "class_id", "day", "student_id"], ["n"])
+    """Answers to unknown assignments count for a null teacher and class."""
+    run_to_end(assignment_grading_stream(stream, tz), job.changes, job.checkpoint)
+    owners = t.assignments.select("assignment_id", F.col("creator_id").alias("teacher_id"), "class_id")
+    per_answer = latest(job.spark, job.changes, ["assignment_id", "day", "student_id"], ["n"])
+    per_student = per_answer.join(owners, "assignment_id", "left").groupBy(
+        "teacher_id", "class_id", "day", "student_id"
+    ).agg(F.sum("n").alias("n"))
     return per_student.groupBy("teacher_id", "class_id", "day").agg(
         F.sum("n").cast("bigint").alias("graded"), F.count("student_id").alias("graded_students")
     )

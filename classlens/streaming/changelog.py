@@ -27,8 +27,11 @@ def submissions_stream(spark: SparkSession, path: str, files_per_batch: int | No
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # a pattern that only this name matches: it may be a file
 
 
-def write_batch(df: DataFrame, batch_id: int, target: str) -> None:
-    df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
+def write_batch(df: DataFrame, batch_id: int, target: str) -> DataFrame:
+    """Write the batch's changed rows and return them as written."""
+    path = f"{target.rstrip('/')}/batch={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def latest(spark: SparkSession, target: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -49,9 +52,9 @@ def run_to_end(
     after the last committed batch."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, target)
+        written = write_batch(batch, batch_id, target)
         if extra is not None:
-            extra(batch, batch_id)
+            extra(written, batch_id)  # the batch itself would be computed again
 
     query = (
         aggregate.writeStream.outputMode("update")
