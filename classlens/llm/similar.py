@@ -33,6 +33,10 @@ FILTER_BITS = 1 << 24
 #: Counters that shingles share when it is told how common they are. This sets the order only.
 COUNTERS = 1 << 20
 
+#: Bytes of each hash that stored sets keep. They are only compared two sets at a time, where 40 bits
+#: keep shingles apart: sets of 1,000 meet a chance match about once in a million pairs.
+KEPT_BYTES = 5
+
 U = np.uint64
 BASE, BACK = U(0x9E3779B97F4A7C15), U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -69,6 +73,17 @@ def set_id(hashes: np.ndarray) -> int:
     return int(mixed(np.array([mixed(hashes.view(U)).sum(dtype=U) + U(len(hashes))], U)).view(np.int64)[0])
 
 
+def packed(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes()
+
+
+def unpacked(data: pa.Buffer) -> np.ndarray:
+    kept = np.frombuffer(data, np.uint8).reshape(-1, KEPT_BYTES)
+    out = np.zeros((len(kept), 8), np.uint8)
+    out[:, :KEPT_BYTES] = kept
+    return out.view("<i8").ravel()
+
+
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The size and id of each set; at the end of the task, the counts of its shingles."""
     counts = np.zeros(COUNTERS, np.int64)
@@ -93,7 +108,7 @@ def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         good = []
         for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-            a, b = (np.frombuffer(x.as_buffer(), np.int64) for x in (a, b))
+            a, b = (unpacked(x.as_buffer()) for x in (a, b))
             both = np.concatenate([a, b])
             both.sort()
             common = int((both[1:] == both[:-1]).sum())
@@ -179,7 +194,7 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
             wanted = (needed.value[place >> 3] >> (place & 7)) & 1 == 1
             found = [shingles(text.as_py()) for text in batch.column("text").filter(pa.array(wanted))]
             yield pa.record_batch({
-                "node": pa.array([set_id(x) for x in found], pa.int64()), "set": pa.array([x.tobytes() for x in found], pa.binary())
+                "node": pa.array([set_id(x) for x in found], pa.int64()), "set": pa.array([packed(x) for x in found], pa.binary())
             })
 
     held = stored("held", texts.mapInArrow(sets, "node long, set binary"))
