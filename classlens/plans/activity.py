@@ -469,6 +469,25 @@ def inactive_classes(t: Tables, days: DayRange) -> DataFrame:
     )
 
 
+def content_used_together(t: Tables) -> DataFrame:
+    """Pairs of platform content items that some teacher assigned both of, with their lift: how many
+    times more teachers use both than if items were chosen independently.
+
+    Assignments are reduced to each teacher's distinct items before items are paired.
+    """
+    assigned = t.assignments.where(F.col("creator_id").isNotNull()).select("creator_id", "homework_id").distinct()
+    content = t.homeworks.where(F.col("platform_id") > 0).select("homework_id", F.col("platform_id").alias("item"))
+    used = assigned.join(content, "homework_id").select("creator_id", "item").distinct()
+    teachers = used.groupBy("item").agg(F.count("*").alias("teachers"))
+    a, b = (used.select("creator_id", F.col("item").alias(f"item_{x}")) for x in "ab")
+    pairs = a.join(b, "creator_id").where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count("*").alias("both"))
+    for x in "ab":
+        pairs = pairs.join(teachers.select(F.col("item").alias(f"item_{x}"), F.col("teachers").alias(f"teachers_{x}")), f"item_{x}")
+    everyone = used.select(F.count_distinct("creator_id")).scalar()
+    lift = (F.col("both") * everyone).cast("double") / (F.col("teachers_a") * F.col("teachers_b"))
+    return pairs.select("item_a", "item_b", "teachers_a", "teachers_b", "both", lift.alias("lift"))
+
+
 def run_teacher_usage_summary(spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_PERIOD) -> DataFrame:
     return teacher_usage_summary(load_tables(spark, data_dir), days)
 
@@ -528,3 +547,7 @@ def run_dormant_schools(spark: SparkSession, data_dir: str, days: DayRange = DEF
 
 def run_inactive_classes(spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_PERIOD) -> DataFrame:
     return inactive_classes(load_tables(spark, data_dir), days)
+
+
+def run_content_used_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return content_used_together(load_tables(spark, data_dir))

@@ -240,3 +240,18 @@ WHERE c.class_id NOT IN (SELECT class_id FROM assignments
                          WHERE created_ms BETWEEN {lo} AND {hi} AND class_id IS NOT NULL)
 GROUP BY c.class_id, c.school_id, c.grade_id
 """
+
+CONTENT_USED_TOGETHER_SQL = """
+WITH used AS (
+  SELECT DISTINCT a.creator_id AS teacher, h.platform_id AS item
+  FROM assignments a JOIN homeworks h USING (homework_id)
+  WHERE a.creator_id IS NOT NULL AND h.platform_id > 0
+), items AS (
+  SELECT item, COUNT(*) AS teachers FROM used GROUP BY item
+)
+SELECT x.item AS item_a, y.item AS item_b, i.teachers AS teachers_a, j.teachers AS teachers_b, COUNT(*) AS both,
+       COUNT(*) * (SELECT COUNT(DISTINCT teacher) FROM used) / (i.teachers * j.teachers) AS lift
+FROM used x JOIN used y ON x.teacher = y.teacher AND x.item < y.item
+JOIN items i ON i.item = x.item JOIN items j ON j.item = y.item
+GROUP BY x.item, y.item, i.teachers, j.teachers
+"""

@@ -8,7 +8,8 @@ costs one row in the join instead of multiplying parents by students.
 Households: each student carries one value (``phone``) and each parent one (``phone_reg``), and
 links only join nodes with equal values. A connected component is therefore exactly the set of
 nodes sharing a value that at least one student holds, which one grouping by value finds, at any
-depth of linking, with no iteration.
+depth of linking, with no iteration. Households by any phone have users with several values, so
+links chain there and the components are found by passing labels along them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classlens.operators.components import components
 from classlens.plans.school import child_by_phone
 from classlens.sources.schemas import ROLE_PARENT, ROLE_STUDENT
 from classlens.sources.tables import Tables, load_tables
@@ -102,6 +104,26 @@ def household_groups(t: Tables, excluded: Sequence[str] = PLACEHOLDER_PHONES) ->
     return nodes.join(households, "v").select("user_id", "household_id", "size")
 
 
+def household_groups_by_any_phone(t: Tables, excluded: Sequence[str] = PLACEHOLDER_PHONES) -> DataFrame:
+    """Users of any role grouped into households of two or more linked through any number they carry.
+
+    ``phones`` counts the distinct numbers of the household's users. Each number links its users to
+    the least of them only, so a number that many share gives one link per user, not all pairs.
+    """
+    carried = t.users.select("user_id", F.explode(F.array("phone", "phone_reg", "bind_phone")).alias("v"))
+    carried = carried.where(F.col("v").isNotNull() & ~F.col("v").isin(["", *excluded])).distinct()
+    numbers = carried.groupBy("v").agg(F.min("user_id").alias("first"))
+    links = carried.join(numbers, "v").where("user_id <> first").select(F.col("first").alias("a"), F.col("user_id").alias("b"))
+    users = components(links.distinct()).select(F.col("node").alias("user_id"), F.col("comp").alias("household_id"))
+    sizes = users.groupBy("household_id").agg(F.count("*").alias("size"))
+    phones = (
+        numbers.join(users, numbers["first"] == users["user_id"])
+        .groupBy("household_id")
+        .agg(F.count("*").alias("phones"))
+    )
+    return users.join(sizes.join(phones, "household_id"), "household_id").select("user_id", "household_id", "size", "phones")
+
+
 def run_parent_child_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return parent_child_links(load_tables(spark, data_dir))
 
@@ -116,3 +138,7 @@ def run_parent_linked_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return household_groups(load_tables(spark, data_dir))
+
+
+def run_household_groups_by_any_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return household_groups_by_any_phone(load_tables(spark, data_dir))
