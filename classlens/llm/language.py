@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 ROWS_PER_LANGUAGE = 600
 LANDMARKS_PER_LANGUAGE = 48
 RIDGE = 1e-3
+#: Texts whose full vectors are in memory at once while fitting.
+BLOCK = 256
 HASH_BITS = 16
 UNKNOWN = "und"
 
@@ -41,22 +43,30 @@ def presence(text: str) -> np.ndarray:
     return np.flatnonzero(seen)
 
 
-def fit(texts: list[str], languages: list[str]) -> tuple[list[str], np.ndarray]:
-    """The languages in order, and a weight for each n-gram hash and language."""
-    names = sorted(set(languages))
+def vectors(texts: list[str]) -> np.ndarray:
+    """A presence vector of unit length for each text."""
     x = np.zeros((len(texts), 1 << HASH_BITS), np.float32)
     for row, text in zip(x, texts):
         grams = presence(text)
         row[grams] = 1 / np.sqrt(max(1, len(grams)))
+    return x
+
+
+def fit(texts: list[str], languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """The languages in order, and a weight for each n-gram hash and language."""
+    names = sorted(set(languages))
     y = np.array([[a == b for b in names] for a in languages], float)
     marks = np.concatenate([np.flatnonzero(y[:, j])[:LANDMARKS_PER_LANGUAGE] for j in range(len(names))])
-    among, eigen = np.linalg.eigh((x[marks] @ x[marks].T).astype(float))
+    landmarks = vectors([texts[i] for i in marks])
+    among, eigen = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     keep = among > 1e-6 * among.max()
     whiten = eigen[:, keep] / np.sqrt(among[keep])
-    features = (x @ x[marks].T) @ whiten
+    # Full vectors are held for a few texts at a time only.
+    kernel = np.concatenate([vectors(texts[i : i + BLOCK]) @ landmarks.T for i in range(0, len(texts), BLOCK)])
+    features = kernel @ whiten
     ridge = RIDGE * len(texts) * np.eye(features.shape[1])
     coefficients = np.linalg.solve(features.T @ features + ridge, features.T @ y)
-    return names, x[marks].T @ (whiten @ coefficients)
+    return names, landmarks.T @ (whiten @ coefficients)
 
 
 def predict_languages(df: DataFrame, learn_from: Column, id_col: str = "doc_id") -> DataFrame:
