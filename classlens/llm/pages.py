@@ -139,6 +139,17 @@ LABELLED_BLOCKS = [
     (6, 0.0, 60, 0.0, 30, 0.0, 1, 1, 0), (55, 0.0, 40, 0.0, 35, 0.0, 1, 1, 0), (3, 1.0, 12, 0.0, 2, 1.0, 1, 1, 0),
     (1, 1.0, 0, 0.0, 1, 1.0, 0, 0, 0), (3, 1.0, 2, 1.0, 40, 0.0, 0, 0, 0), (10, 0.9, 30, 0.0, 5, 1.0, 0, 0, 0),
     (5, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0), (4, 0.0, 60, 0.0, 0, 0.0, 0, 0, 0), (7, 0.3, 3, 0.8, 2, 1.0, 0, 0, 0),
+    # Inside an article: the last block, the only one, one before links, and linked lines.
+    (40, 0.0, 50, 0.0, 0, 0.0, 1, 0, 1), (4, 0.0, 30, 0.0, 0, 0.0, 1, 0, 1), (25, 0.0, 0, 0.0, 0, 0.0, 1, 0, 1),
+    (2, 0.0, 0, 0.0, 0, 0.0, 1, 0, 1), (45, 0.0, 50, 0.0, 2, 1.0, 1, 0, 1), (6, 0.0, 2, 1.0, 1, 1.0, 1, 0, 1),
+    (5, 1.0, 40, 0.0, 35, 0.0, 1, 0, 1), (9, 1.0, 7, 1.0, 8, 1.0, 1, 0, 1), (12, 0.9, 8, 1.0, 0, 0.0, 1, 0, 1),
+    (3, 1.0, 0, 0.0, 2, 1.0, 1, 0, 1),
+    # The same places on pages that mark no article.
+    (40, 0.0, 50, 0.0, 0, 0.0, 0, 0, 1), (25, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (2, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
+    (45, 0.0, 50, 0.0, 2, 1.0, 0, 0, 1), (30, 0.0, 2, 1.0, 1, 1.0, 0, 0, 1), (2, 0.0, 45, 0.0, 0, 0.0, 0, 0, 0),
+    (1, 0.0, 2, 1.0, 1, 1.0, 0, 0, 0), (3, 0.0, 30, 0.0, 2, 1.0, 0, 0, 0), (2, 0.0, 1, 1.0, 2, 0.0, 0, 0, 0),
+    (1, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (3, 1.0, 2, 1.0, 80, 0.0, 0, 0, 0), (25, 1.0, 50, 0.0, 0, 0.0, 0, 0, 0),
+    (40, 0.9, 0, 0.0, 60, 0.0, 0, 0, 0), (18, 1.0, 45, 0.0, 4, 0.0, 0, 0, 0), (2, 1.0, 3, 1.0, 50, 0.0, 0, 0, 0),
 ]
 
 

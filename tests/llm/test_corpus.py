@@ -171,6 +171,21 @@ def test_pages():
     assert pages.main_text(None, tree) == "" == pages.main_text("<p>", tree)
 
 
+def test_article_text_is_kept_wherever_it_stands():
+    tree = pages.grow(pages.LABELLED_BLOCKS)
+    menu = "<nav><a href=x>Home</a></nav>"
+    article = "<article><h1>Title</h1><p>First words of it.<p><a href=y>A linked line of text</a><p>The last words.</article>"
+    text = "Title\nFirst words of it.\nA linked line of text\nThe last words."
+    assert pages.main_text(menu + article, tree) == text
+    assert pages.main_text(f"{menu}{article}<footer><a href=z>About us</a></footer>", tree) == text
+    assert pages.main_text(f"{menu}{article}<ul><li><a href=z>About us here</a><li><a href=z>Terms of use</a></ul>", tree) == text
+    long = " ".join(WORDS[:40])
+    for only in ("Word", "Few words", long):
+        assert pages.main_text(f"<article>{only}</article>", tree) == pages.main_text(only, tree) == only
+    assert pages.main_text(f"{menu}<p>{long}<p>{long}", tree) == f"{long}\n{long}"
+    assert pages.main_text(f"<p>{long}<p>{long}<div><a href=z>{long}</a></div>", tree) == f"{long}\n{long}"
+
+
 def test_toxicity_separates_held_out_texts(spark):
     bad = {i for i in range(400) if i % 4 == 0}
     texts = [prose(i) + (" vile nasty" if i % 8 else " vile rotten awful nasty") * (i in bad) for i in range(400)] + ODD_TEXTS
