@@ -30,14 +30,21 @@ BLOCK_TAGS = set(
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose content is never text of the page.
 HIDDEN_TAGS = set("script style noscript template head title svg iframe select button textarea object".split())
-#: Tags, and words in class, id or role, that mark parts around the main text.
+#: Tags, and names in class, id or role, that mark parts around the main text.
 ASIDE_TAGS = set("nav header footer aside form menu dialog".split())
 ASIDE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related reply "
     "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that only say where or how such a part stands: "left-sidebar" is one, "has-sidebar" and "entry-header" are not.
+PLACE_WORDS = set(
+    "area bar body bottom box buttons container content fixed form global inner left links list main message outer posts "
+    "primary right secondary section site slot sticky top unit wrap wrapper".split()
+)
 MAIN_TAGS = {"article", "main"}
+#: Tags that are no part around the main text, whatever their names.
+UNNAMED_TAGS = set("html body main h1 h2 h3 h4 h5 h6 p".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -61,22 +68,24 @@ class Block:
 
 
 def marks_aside(tag: str, attributes: str) -> bool:
-    named = (w.lower() for found in NAMED.findall(attributes) for w in NAME_WORD.findall("".join(found)))
-    return tag in ASIDE_TAGS or (tag not in ("html", "body") and any(w in ASIDE_WORDS for w in named))
+    if tag in ASIDE_TAGS or tag in UNNAMED_TAGS:
+        return tag in ASIDE_TAGS
+    names = (set(map(str.lower, NAME_WORD.findall(name))) for found in NAMED.findall(attributes) for name in "".join(found).split())
+    return any(words & ASIDE_WORDS and words <= ASIDE_WORDS | PLACE_WORDS for words in names)
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's flat text blocks in order."""
     blocks: list[Block] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, inside main text, inside a part around it
+    stack: list[tuple[str, bool, bool, bool]] = []  # tag, inside main text, inside a part around it, which an article ends
     linked, in_link, at = 0, False, 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, main, aside = stack[-1] if stack else ("", False, False)
+            _, main, aside, _ = stack[-1] if stack else ("", False, False, False)
             blocks.append(Block(text, linked, main, aside))
         parts.clear()
         linked = 0
@@ -117,9 +126,15 @@ def text_blocks(page: str) -> list[Block]:
                 stack.pop()
             if tag not in BLOCK_TAGS:
                 close_block()
-            _, main, aside = stack[-1] if stack else ("", False, False)
+            _, main, aside, ends = stack[-1] if stack else ("", False, False, False)
+            if tag in MAIN_TAGS and ends:  # the wrapper of the main text has a misleading name
+                aside = ends = False
             headline = tag == "header" and main  # an article's own header holds its title
-            stack.append((tag, main or tag in MAIN_TAGS, aside or (marks_aside(tag, found[3]) and not headline)))
+            if marks_aside(tag, found[3]) and not headline:
+                # Articles in a part inside the main text, such as comments, belong to that part.
+                ends = tag not in ASIDE_TAGS and tag not in MAIN_TAGS and not main and (ends or not aside)
+                aside = True
+            stack.append((tag, main or tag in MAIN_TAGS, aside, ends))
     take(page[at:])
     close_block()
     return blocks
@@ -150,6 +165,9 @@ LABELLED_BLOCKS = [
     (1, 0.0, 2, 1.0, 1, 1.0, 0, 0, 0), (3, 0.0, 30, 0.0, 2, 1.0, 0, 0, 0), (2, 0.0, 1, 1.0, 2, 0.0, 0, 0, 0),
     (1, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (3, 1.0, 2, 1.0, 80, 0.0, 0, 0, 0), (25, 1.0, 50, 0.0, 0, 0.0, 0, 0, 0),
     (40, 0.9, 0, 0.0, 60, 0.0, 0, 0, 0), (18, 1.0, 45, 0.0, 4, 0.0, 0, 0, 0), (2, 1.0, 3, 1.0, 50, 0.0, 0, 0, 0),
+    (2, 0.0, 0, 0.0, 1, 0.0, 0, 0, 0), (3, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0), (5, 0.0, 30, 0.0, 40, 0.0, 0, 0, 1),
+    (8, 0.0, 70, 0.0, 60, 0.0, 0, 0, 1), (6, 0.0, 18, 0.0, 30, 0.0, 0, 0, 1), (10, 0.0, 60, 0.0, 26, 0.0, 0, 0, 1),
+    (12, 0.0, 20, 0.0, 15, 0.0, 0, 0, 1), (14, 0.0, 35, 0.0, 3, 1.0, 0, 0, 1), (3, 0.0, 2, 1.0, 55, 0.0, 0, 0, 1),
 ]
 
 

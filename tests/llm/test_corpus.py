@@ -186,6 +186,18 @@ def test_article_text_is_kept_wherever_it_stands():
     assert pages.main_text(f"<p>{long}<p>{long}<div><a href=z>{long}</a></div>", tree) == f"{long}\n{long}"
 
 
+def test_names_mark_only_parts_around_the_article():
+    tree = pages.grow(pages.LABELLED_BLOCKS)
+    article = "<article><div class='entry-header'><h1>Title</h1></div><p id=share>One.<h2 id='related-work'>Related work</h2><p>Two.</article>"
+    text = "Title\nOne.\nRelated work\nTwo."
+    for name in ("layout has-sidebar", "sidebar", "page banner"):
+        assert pages.main_text(f"<div class='{name}'>{article}</div>", tree) == text
+        assert pages.main_text(f"<div class='{name}'><p>Follow us<main>{article}</main></div>", tree) == text
+    assert pages.main_text(f"<aside>{article}</aside>", tree) == ""
+    for name in ("comments", "comment-list", "left-sidebar x", "siteFooter"):
+        assert pages.main_text(f"<main>{article}<div class='{name}'><article>I like it.</article></div></main>", tree) == text
+
+
 def test_toxicity_separates_held_out_texts(spark):
     bad = {i for i in range(400) if i % 4 == 0}
     texts = [prose(i) + (" vile nasty" if i % 8 else " vile rotten awful nasty") * (i in bad) for i in range(400)] + ODD_TEXTS
