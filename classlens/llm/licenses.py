@@ -2,12 +2,15 @@
 
 A template is plain text with two kinds of markup: ``[...]`` may be missing, and ``<n>`` stands
 for up to n free words. It is compiled into a small automaton over words. A passage matches when
-all other wording is there, in order and with nothing between.
+all other wording is there, in order and with nothing between. Short notices have templates, and so
+have the complete terms of common licenses: a text whose terms were changed or cut is not labelled as
+that license.
 
 Phrases name licenses too: every place where a phrase's words stand consecutively counts.
-Words are runs of ASCII letters (A-Z lower-cased), digits and all non-ASCII characters. Null and
-empty texts have no words and no labels. The score is the share of the longest template's fixed
-words among those matched, or half for a phrase alone, and 0 without any.
+Words are runs of ASCII letters (A-Z lower-cased), digits and all non-ASCII characters; templates
+read typographic quotes, dashes and bullets as punctuation. Null and empty texts have no words and no
+labels. The score grows with the fixed words of the longest template matched, up to 1 at SURE_WORDS;
+it is half for a phrase alone, and 0 without any.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +27,25 @@ from pyspark.sql import functions as F
 #: Short names of licenses, as texts mention them, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Wording of license notices and grants, with their labels.
-TEMPLATES = {
+#: Wording of license notices, with their labels.
+NOTICES = {
     "mit-notice": "released under the [terms of the] MIT license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "apache-2.0": "licensed under the apache license [version] 2 0",
     "gpl-notice": "licensed under the GNU [lesser] general public license [version <1>]",
     "cc-by": "licensed under [a] [the] CC BY <3> 4 0",
     "cc-by-text": "licensed under [a] [the] creative commons attribution <4> license",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "all-rights-reserved": "copyright [c] <6> all rights reserved",
 }
+#: The notices, and the complete terms of licenses by the names of their files.
+TEMPLATES = NOTICES | {
+    f.name.removesuffix(".txt"): f.read_text("utf-8")
+    for f in sorted((files(__package__) / "license_texts").iterdir(), key=lambda f: f.name)
+}
+#: Fixed words that make a match certain.
+SURE_WORDS = 16
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+TYPOGRAPHIC = re.compile("[\u00a0\u2010-\u201f\u2022]")
 MARKUP = re.compile(r"\[([^\]]*)\]|<(\d+)>|([^\[<]+)")
 
 
@@ -108,21 +118,28 @@ def compile_template(template: str) -> Automaton:
 
 def scan(text: str | None, phrases: list[tuple[list[bytes], str]], templates: list[tuple[bytes, Automaton, str]]) -> dict:
     words = words_of(text)
-    ends: dict[bytes, list[int]] = {phrase[-1]: [] for phrase, _ in phrases} | {first: [] for first, _, _ in templates}
-    for i, word in enumerate(words):
-        if word in ends:
-            ends[word].append(i)
+    plain = words_of(TYPOGRAPHIC.sub(" ", text)) if text and TYPOGRAPHIC.search(text) else words
+    keys = {phrase[-1] for phrase, _ in phrases} | {first for first, _, _ in templates}
+
+    def find(read: list[bytes]) -> dict[bytes, list[int]]:
+        at: dict[bytes, list[int]] = {key: [] for key in keys}
+        for i, word in enumerate(read):
+            if word in at:
+                at[word].append(i)
+        return at
+
+    ends = find(words)
+    starts = ends if plain is words else find(plain)
     places = [
         (i - len(p) + 1, label) for p, label in phrases for i in ends[p[-1]] if i >= len(p) - 1 and words[i - len(p) + 1 : i + 1] == p
     ]
-    matched = [(a.fixed, label) for first, a, label in templates if any(a.end_of_match(words, i) for i in ends[first])]
+    matched = [(a.fixed, label) for first, a, label in templates if any(a.end_of_match(plain, i) for i in starts[first])]
     base = {label for _, label in places}
-    longest = max((a.fixed for _, a, _ in templates), default=1)
     return {
         "n_words": len(words), "n_base": len(places),
         "first_word": min((i for i, _ in places), default=None), "last_word": max((i for i, _ in places), default=None),
         "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(base | {label for _, label in matched})),
-        "score": max([n / longest for n, _ in matched] + [0.5] * bool(places), default=0.0),
+        "score": max([min(n / SURE_WORDS, 1.0) for n, _ in matched] + [0.5] * bool(places), default=0.0),
     }
 
 

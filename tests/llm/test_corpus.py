@@ -161,6 +161,34 @@ def test_licenses():
     assert licenses.scan(None, named, made)["n_words"] == 0 and licenses.scan("", named, made)["first_word"] is None
 
 
+# The terms of the MIT license under an invented copyright line.
+MIT_TEXT = """MIT License. Copyright (c) 2020 Nobody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the “Software”), to deal in the Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_license_terms_match_as_a_whole_only():
+    made = [(licenses.words_of(t)[0], licenses.compile_template(t), label) for label, t in licenses.TEMPLATES.items()]
+    labels = lambda text: licenses.scan(text, [], made)["labels"]
+    assert labels(MIT_TEXT) == "mit-text"
+    assert labels(MIT_TEXT.replace("and/or sell copies", "but not sell copies")) == ""
+    assert labels(MIT_TEXT[: MIT_TEXT.index("IN NO EVENT")]) == ""
+    for label in set(licenses.TEMPLATES) - set(licenses.NOTICES):
+        text = licenses.TEMPLATES[label].replace("[", "").replace("]", "").replace("DISCLAIM DISCLAIMS", "DISCLAIMS")
+        text = text.replace("<12>", "Some Name, Inc.").replace("<1>", "Lesser")
+        assert label in labels(f"Some text. {text} More text.").split(",")
+        first, last = text.rsplit(maxsplit=1)
+        assert label not in labels(f"{first} never {last}").split(",")
+
+
 def test_pages():
     tree = pages.grow(pages.LABELLED_BLOCKS)
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Home</a></nav>
