@@ -37,6 +37,15 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def words_between(text: Column, first: Column, count: Column) -> Column:
+    """``count`` words of the text from the ``first`` on, with the white space after each. White space
+    at the start of the text belongs to its first word."""
+    parts = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    blank = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)  # then the first part holds no word
+    start = F.when(first == 0, 1).otherwise(first + blank + 1)
+    return F.array_join(F.slice(parts, start.cast("int"), (count + F.when(first == 0, blank).otherwise(0)).cast("int")), "")
+
+
 def source_targets(sizes: DataFrame) -> DataFrame:
     """``source, source_size, weight, target``: words that each source should give.
 
@@ -138,8 +147,8 @@ def draw_mix(df: DataFrame, id_col: str = "doc_id", shards: int = SHARDS, seed:
     """The documents' sizes with their sources' targets, and the mix itself.
 
     The first has ``id_col, source, size, source_size, target``. The second has one row per piece:
-    ``id_col, turn, shard, place, first_word, n_words``; ``turn`` counts the passes over the source, and a
-    shard is read in the order of ``place``.
+    ``id_col, turn, shard, place, first_word, n_words, whole``; ``turn`` counts the passes over the source, a
+    shard is read in the order of ``place``, and ``whole`` pieces are all of their document.
     ``shards`` is a power of two.
     """
     if shards < 1 or shards & (shards - 1):
@@ -175,26 +184,35 @@ def draw_mix(df: DataFrame, id_col: str = "doc_id", shards: int = SHARDS, seed:
     end = F.least(F.col("start") + F.col("size"), F.col("quota"))
     passes = passes.withColumn("end", end).where("end > start")
     meets = F.filter("bounds", lambda b: (b["first_block"] * BLOCK_WORDS < F.col("end")) & (b["end_block"] * BLOCK_WORDS > F.col("start")))
-    pieces = passes.select("id", "turn", "start", "end", F.explode(meets).alias("b")).select(
-        "id", "turn", F.col("b.shard").alias("shard"), F.col("start").alias("doc_start"),
+    pieces = passes.select("id", "turn", "start", "end", "size", F.explode(meets).alias("b")).select(
+        "id", "turn", "size", F.col("b.shard").alias("shard"), F.col("start").alias("doc_start"),
         F.greatest("start", F.col("b.first_block") * BLOCK_WORDS).alias("from"),
         F.least("end", F.col("b.end_block") * BLOCK_WORDS).alias("to"),
     )
     mix = pieces.select(
         F.col("id").alias(id_col), "turn", "shard", F.xxhash64("shard", "id", "from", F.lit(seed)).alias("place"),
         (F.col("from") - F.col("doc_start")).alias("first_word"), (F.col("to") - F.col("from")).alias("n_words"),
+        (F.col("to") - F.col("from") == F.col("size")).alias("whole"),
     )
     return described, mix
 
 
-def take_mix(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``df`` as the mix takes them: once for each pass that takes half of their words or
-    more, in the mix's order within each partition."""
-    described, mix = draw_mix(df, id_col)
-    taken = mix.groupBy(F.col(id_col).alias("_id"), "turn").agg(F.sum("n_words").alias("_n"), F.min("place").alias("_place"))
-    sizes = described.select(F.col(id_col).alias("_of"), F.col("size").alias("_size"))
-    copies = taken.join(sizes, F.col("_id") == F.col("_of")).where("2 * _n >= _size").select("_id", "_place")
-    return df.join(copies, F.col(id_col) == F.col("_id")).sortWithinPartitions("_place").select(df.columns)
+def take_mix(df: DataFrame, shards: int = SHARDS, seed: int = 1) -> DataFrame:
+    """The mix's pieces of the rows of ``df``, with the columns of ``df``, ``shard`` and ``place``.
+
+    Each shard is one partition, ordered by ``place``. A text is cut where its source's quota or its
+    shard's share ends, so that the words of every source are those drawn.
+    """
+    kept = df.drop("shard", "place")
+    rows = kept.withColumn("_row", F.xxhash64(*kept.columns))
+    _, mix = draw_mix(rows, "_row", shards, seed)
+    pieces = mix.select("_row", "shard", "place", F.col("first_word").alias("_first"), F.col("n_words").alias("_n"), F.col("whole").alias("_whole"))
+    # Equal rows have pieces each, and any of them can give the text.
+    again = F.lag(F.lit(True)).over(Window.partitionBy("_row").orderBy("_row"))
+    once = rows.withColumn("_again", again).where("_again is null")
+    text = F.when(F.col("_whole"), F.col("text")).otherwise(words_between(F.col("text"), F.col("_first"), F.col("_n")))
+    taken = once.join(pieces, "_row").withColumn("text", text).select(*kept.columns, "shard", "place")
+    return taken.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("place")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

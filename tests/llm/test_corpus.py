@@ -131,6 +131,32 @@ def test_mix_meets_targets(spark):
     assert abs(sum(taken.values()) - 1.5 * sum(r["size"] for r in sizes.values())) <= 8
 
 
+def test_mixed_texts_follow_the_quotas_of_each_shard(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 50)
+    texts = [" \n" + prose(0, 3000).replace(" ", " \t"), *(prose(i, 5 + i % 90) for i in range(1, 200)), *ODD_TEXTS]
+    sources = {i: "long" if i == 0 else f"s{i % 3}" for i in range(200)}
+    docs = documents(spark, texts, sources)
+    extra = spark.createDataFrame([(None, texts[1], None, "s1", None)] * 2 + [(2, texts[3], None, "s1", None)], DOCS)
+    docs = docs.union(extra)  # rows without an id, and an id with two texts
+    described, mix = mixing.draw_mix(docs.withColumn("key", F.xxhash64(*docs.columns)), "key", shards=4)
+    want, targets = defaultdict(int), {r.source: r.target for r in described.collect()}
+    source_of = {r.key: r.source for r in described.select("key", "source").collect()}
+    for r in mix.collect():
+        want[r.shard, source_of[r.key]] += r.n_words
+    rows = mixing.take_mix(docs, shards=4).withColumn("part", F.spark_partition_id()).collect()
+    got, by_source, places, parts = defaultdict(int), defaultdict(int), defaultdict(list), defaultdict(set)
+    for r in rows:
+        n = len(r.text.split())
+        got[r.shard, r.source] += n
+        by_source[r.source] += n
+        places[r.part].append(r.place)
+        parts[r.part].add(r.shard)
+        assert r.doc_id is None or any(r.text in t for t in (texts[r.doc_id], texts[3] if r.doc_id == 2 else ""))
+    assert got == want and len(parts) == 4 and all(len(x) == 1 for x in parts.values())
+    assert all(x == sorted(x) for x in places.values())
+    assert all(abs(by_source[source] - target) <= 1 for source, target in targets.items())
+
+
 def test_language_of_held_out_texts(spark):
     kinds = {"xx": "abcde", "yy": "fghij", "zz": "klmna"}
     rng = np.random.default_rng(3)
