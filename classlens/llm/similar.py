@@ -10,7 +10,9 @@ each group only with a few leaders; then only those that are not
 yet linked in some way. No pair that could join two components is left out.
 
 Odd input: documents without words have an empty set and stand alone. With fewer than five words
-the whole text is one shingle. An empty table gives no rows. Ids are whole numbers, each once.
+the whole text is one shingle. An empty table gives no rows. Ids are whole numbers. A document
+without an id is linked to none and has no component id. Rows may repeat an id: each is compared by
+its own text.
 """
 
 from __future__ import annotations
@@ -96,10 +98,11 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(hashes))
             nodes.append(set_id(hashes))
         empty = pa.nulls(batch.num_rows, pa.list_(pa.int64()))
-        yield pa.record_batch({"doc": batch.column("doc"), "size": pa.array(sizes, pa.int64()), "node": nodes, "cells": empty, "counts": empty})
+        yield pa.record_batch({"doc": batch.column("doc"), "version": batch.column("version"), "size": pa.array(sizes, pa.int64()),
+            "node": pa.array(nodes, pa.int64()), "cells": empty, "counts": empty})
     cells = np.flatnonzero(counts)
     yield pa.record_batch({
-        "doc": pa.array([None], pa.int64()), "size": pa.array([None], pa.int64()), "node": pa.array([None], pa.int64()),
+        **{name: pa.array([None], pa.int64()) for name in ("doc", "version", "size", "node")},
         "cells": pa.array([cells], pa.list_(pa.int64())), "counts": pa.array([counts[cells]], pa.list_(pa.int64())),
     })
 
@@ -117,23 +120,25 @@ def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
-def similar_documents(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``id_col, n_shingles, component_id`` (the least id reachable by links) for every document."""
+def linked_documents(df: DataFrame, id_col: str) -> DataFrame:
+    """``doc, version, size, comp`` for every row: its id, the hash of its text, the size of its set and
+    a label that linked documents share."""
     spark = df.sparkSession
     path = fresh_path(spark, "similar")
-    texts = df.select(F.col(id_col).cast("long").alias("doc"), "text")
+    rows = df.select(F.col(id_col).cast("long").alias("doc"), "text")
+    texts = rows.where("doc is not null")
 
     def stored(name: str, table: DataFrame) -> DataFrame:
         table.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    seen = stored("sets", texts.mapInArrow(describe, "doc long, size long, node long, cells array<long>, counts array<long>"))
+    seen = stored("sets", rows.withColumn("version", F.xxhash64("text")).mapInArrow(describe, "doc long, version long, size long, node long, cells array<long>, counts array<long>"))
     cells = seen.where("cells is not null").select(F.explode(F.arrays_zip("cells", "counts")).alias("c"))
     counts = np.zeros(COUNTERS, np.int64)
     table = cells.groupBy(F.col("c.cells").alias("cell")).agg(F.sum("c.counts").alias("n")).toArrow()  # at most COUNTERS rows
     counts[table["cell"].to_numpy()] = table["n"].to_numpy()
     common = spark.sparkContext.broadcast(counts)
-    docs = seen.where("doc is not null").select("doc", "size", "node")
+    docs = seen.where("size is not null").select("doc", "version", "size", "node")
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
@@ -167,7 +172,7 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
     members = stored("members", members.join(meeting, "group", "left_semi"))
 
     # One document of each such set is read again, where it lies.
-    chosen = docs.groupBy("node").agg(F.min("doc").alias("doc")).join(members.select("node").distinct(), "node", "left_semi")
+    chosen = docs.where("doc is not null").groupBy("node").agg(F.min("doc").alias("doc")).join(members.select("node").distinct(), "node", "left_semi")
     bit = F.col("doc").bitwiseAND(FILTER_BITS - 1)
     bits = chosen.select(F.shiftright(bit, 3).cast("int").alias("at"), F.expr("shiftleft(1, cast(doc & 7 as int))").alias("bit"))
     filled = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -217,14 +222,37 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
     second = stored("second", links(expanded(pairs.join(led.distinct(), ["g", "h"], "left_anti"))))
     final = components(first.union(second))
 
-    least = docs.join(final, "node", "left").withColumn("comp", F.coalesce("comp", "node"))
+    return docs.join(final, "node", "left").select("doc", "version", "size", F.coalesce("comp", "node").alias("comp"))
+
+
+def similar_documents(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``id_col, n_shingles, component_id`` (the least id reachable by links) for every document."""
+    least = linked_documents(df, id_col)
     ids = least.where("size > 0").groupBy("comp").agg(F.min("doc").alias("component_id"))
     return least.join(ids, "comp", "left").select(
         F.col("doc").alias(id_col), F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id"),
+        F.when(F.expr("size > 0 and doc is not null"), F.col("component_id")).otherwise(F.col("doc")).alias("component_id"),
     )
 
 
+def one_of_each_component(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``df`` with the least id of each component, one for each. Rows without an id all stay."""
+    path = fresh_path(df.sparkSession, "chosen")
+    versions = linked_documents(df, id_col).where("doc is not null").groupBy("comp", "size", "doc", "version").agg(F.count("*").alias("n"))
+    # Documents without words stand alone, though they share a label.
+    alone = F.when(F.col("size") == 0, F.col("doc"))
+    first = versions.groupBy("comp", alone.alias("alone")).agg(F.min(F.struct("doc", "version", "n")).alias("first"))
+    first.select(F.col("first.doc").alias("_doc"), F.col("first.version").alias("_version"), F.col("first.n").alias("_n")).write.parquet(path)
+    chosen = df.sparkSession.read.parquet(path)
+    doc, version = F.col(id_col).cast("long"), F.xxhash64("text")
+
+    def rows(of: DataFrame) -> DataFrame:
+        return df.join(of, (doc == F.col("_doc")) & (version == F.col("_version")), "left_semi")
+
+    repeated = rows(chosen.where("_n > 1")).withColumn("_version", version).dropDuplicates([id_col, "_version"]).drop("_version")
+    return rows(chosen.where("_n = 1")).union(repeated).union(df.where(doc.isNull()))
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))

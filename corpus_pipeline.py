@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from classlens.llm.lines import drop_repeated_lines
 from classlens.llm.mixing import take_mix
 from classlens.llm.pieces import default_model_file, encode_texts
-from classlens.llm.similar import similar_documents
+from classlens.llm.similar import one_of_each_component
 from classlens.llm.toxicity import drop_toxic
 from classlens.sources.workspace import fresh_path
 
@@ -31,8 +31,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return one_of_each_component(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

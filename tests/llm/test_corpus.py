@@ -111,6 +111,20 @@ def test_similar_documents_equal_brute_force(spark):
     assert got == {i: (len(s), comp[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_documents_without_ids_or_with_repeated_ones(spark):
+    a, b, c = (prose(i) for i in (1, 2, 3))
+    near = f"{a} more"
+    rows = [(None, a), (None, a), (None, None), (1, a), (1, a), (2, near), (3, b), (3, b), (3, f"{b} more"), (4, c), (4, near), (5, ""), (5, ""), (6, None)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], DOCS)
+    got = sorted((r.doc_id or 0, r.component_id or 0) for r in similar.similar_documents(docs).collect())
+    assert got == [(0, 0)] * 3 + [(1, 1)] * 2 + [(2, 1)] + [(3, 3)] * 3 + [(4, 1), (4, 4)] + [(5, 5)] * 2 + [(6, 6)]
+    kept = similar.one_of_each_component(docs)
+    found = sorted((r.doc_id or 0, r.text or "") for r in kept.collect())
+    assert kept.columns == docs.columns
+    assert [x for x in found if x[0] != 3] == [(0, ""), (0, a), (0, a), (1, a), (4, c), (5, ""), (6, "")]
+    assert [x[1] in (b, f"{b} more") for x in found if x[0] == 3] == [True]
+
+
 def test_mix_meets_targets(spark):
     texts = [prose(i, 5 + i % 90) for i in range(600)] + ODD_TEXTS
     sources = {i: "a" if i % 3 else f"s{i % 7}" for i in range(600)}
