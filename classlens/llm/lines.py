@@ -2,9 +2,9 @@
 
 A run holds, sorted by line hash, how many documents have the line and which is the last of them.
 Each batch of lines adds its own run; as soon as a level has FAN_IN runs they are merged into one
-run of the next level. Lines that repeat are found by a merge join of a batch with the runs. The
-lines to keep are those that the join does not match; as few lines repeat, the plan carries the
-matched ones.
+run of the next level. How many documents have a line is known only after the last batch, so lines that
+repeat are found by one join of all lines with the runs at the end. The lines to keep are those that
+the join does not match; as few lines repeat, the plan carries the matched ones.
 
 A line's key is the line without ASCII white space at its ends and with A-Z in lower case. Short
 keys never repeat. Everything is made of DataFrame operations. Odd input: null and empty texts
