@@ -7,7 +7,10 @@ so summing ``graded`` over rows double-counts; a student in none gets one row wi
 
 Scale: answers are reduced to one row per student and day before the membership join, so the
 join is bounded by active students, not answers. A multi-day catch-up computes every missing day
-in one pass, stages it by day in the shared folder, and then writes each day from its own part.
+in one pass and publishes them together.
+
+Answers that are returned for redo after a night's run leave stats that no longer match the
+source. ``reconcile`` finds those student-days and rewrites only the days that hold any.
 """
 
 from __future__ import annotations
@@ -33,10 +36,12 @@ from classlens.plans.settings import DEFAULT_RUN_TIME, DEFAULT_TZ
 from classlens.sources.daily_stats_store import (
     append_daily_stats,
     last_stat_date,
+    publish,
     read_daily_stats,
-    replace_daily_stats_day,
+    replace_daily_stats_days,
+    write_version,
 )
-from classlens.sources.schemas import DAILY_STATS, DAILY_STATS_COLUMNS
+from classlens.sources.schemas import DAILY_STATS_COLUMNS
 from classlens.sources.tables import Tables, load_tables
 from classlens.sources.workspace import fresh_path
 
@@ -60,13 +65,13 @@ def run_stamp_ms(run_time: datetime | int, tz: str) -> int:
     return run_instant_ms(run_time, tz) // MS_PER_SECOND * MS_PER_SECOND
 
 
-def graded_counts_by_day(t: Tables, first: date, last: date, tz: str) -> DataFrame:
-    """Per (student, local day D) for D in first..last: answers with ``is_checked = 1`` graded in
+def graded_counts_by_day(t: Tables, days: DayRange | None, tz: str) -> DataFrame:
+    """Per (student, local day D) for D in ``days`` (None: ever): answers with ``is_checked = 1`` graded in
     D 00:00:00.000..23:59:59.000, and the least check time. A null student is one group with 0."""
-    days = DayRange(first, last, check_zone(tz))
     within_day = F.pmod(local_wall_ms("check_ms", tz), F.lit(MS_PER_DAY)) <= F.lit(MS_PER_DAY - MS_PER_SECOND)
+    in_range = F.lit(True) if days is None else days.contains("check_ms")
     return (
-        t.submissions.where((F.col("is_checked") == 1) & days.contains("check_ms") & within_day)
+        t.submissions.where((F.col("is_checked") == 1) & in_range & within_day)
         .withColumn("stat_date", local_date("check_ms", tz))
         .groupBy("student_id", "stat_date")
         .agg(F.count("student_id").alias("graded"), F.min("check_ms").alias("check_ms"))
@@ -76,7 +81,7 @@ def graded_counts_by_day(t: Tables, first: date, last: date, tz: str) -> DataFra
 def student_graded_counts(t: Tables, day: date | str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per student: answers graded on local day ``day`` and the least check time."""
     d = as_date(day, "day")
-    return graded_counts_by_day(t, d, d, tz).select("student_id", "graded", "check_ms")
+    return graded_counts_by_day(t, DayRange(d, d, check_zone(tz)), tz).select("student_id", "graded", "check_ms")
 
 
 def expand_over_memberships(counts: DataFrame, t: Tables, created_ms: int) -> DataFrame:
@@ -103,7 +108,7 @@ def expand_over_memberships(counts: DataFrame, t: Tables, created_ms: int) -> Da
 
 
 def daily_stats_for_days(t: Tables, first: date, last: date, tz: str, created_ms: int) -> DataFrame:
-    return expand_over_memberships(graded_counts_by_day(t, first, last, tz), t, created_ms)
+    return expand_over_memberships(graded_counts_by_day(t, DayRange(first, last, check_zone(tz)), tz), t, created_ms)
 
 
 def student_daily_stats(t: Tables, run_time: datetime | int, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -126,14 +131,15 @@ def replace_day(spark: SparkSession, t: Tables, target: str, day: date | str, ru
     """Recompute ``day`` and make the table hold exactly one fresh copy of it."""
     d = as_date(day, "day")
     rows = daily_stats_for_days(t, d, d, check_zone(tz), run_stamp_ms(run_time, tz))
-    replace_daily_stats_day(spark, rows, target, d)
+    replace_daily_stats_days(spark, rows, target, [d])
     return d
 
 
 def catch_up(spark: SparkSession, t: Tables, target: str, run_time: datetime | int,
              tz: str = DEFAULT_TZ, first_day: date | str | None = None) -> list[date]:
     """Append every missing day from the day after the table's last day (or ``first_day`` when
-    it is empty) through the day before the run, in date order. Returns the days processed."""
+    it is empty) through the day before the run. All of them become visible together, or none if the
+    run stops before. Returns the days processed, in order."""
     check_zone(tz)
     last_written = last_stat_date(spark, target)
     start = last_written + timedelta(days=1) if last_written else as_date(first_day, "first_day")
@@ -142,15 +148,59 @@ def catch_up(spark: SparkSession, t: Tables, target: str, run_time: datetime | i
     end = report_day(run_time, tz)
     if start > end:
         return []
-    path = fresh_path(spark, "daily_stats_staged")
-    daily_stats_for_days(t, start, end, tz, run_stamp_ms(run_time, tz)).write.partitionBy("stat_date").parquet(path)
-    staged = spark.read.schema(DAILY_STATS).parquet(path)
     days = DayRange(start, end, tz).days()
-    for d in days:
-        replace_daily_stats_day(spark, staged, target, d)
+    replace_daily_stats_days(spark, daily_stats_for_days(t, start, end, tz, run_stamp_ms(run_time, tz)), target, days)
     return days
 
 
+def stats_differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The student-days whose count or check time differs between the table's rows and fresh counts, or that
+    only one of them has. A null student is one student."""
+    stored = stored.groupBy("stat_date", "user_id").agg(
+        F.max("graded").alias("stored_graded"), F.min("check_ms").alias("stored_check_ms"), F.lit(True).alias("in_table")
+    )
+    fresh = fresh.select(
+        F.col("stat_date").alias("day"), "student_id", F.col("graded").alias("fresh_graded"),
+        F.col("check_ms").alias("fresh_check_ms"), F.lit(True).alias("in_source"),
+    )
+    same_student = F.col("user_id").eqNullSafe(F.col("student_id")) & (F.col("stat_date") == F.col("day"))
+    return stored.join(fresh, same_student, "full").where(
+        ~F.col("stored_graded").eqNullSafe(F.col("fresh_graded"))
+        | ~F.col("stored_check_ms").eqNullSafe(F.col("fresh_check_ms"))
+        | F.col("in_table").isNull() | F.col("in_source").isNull()
+    ).select(
+        F.coalesce("stat_date", "day").alias("stat_date"),
+        F.when(F.col("in_table"), F.col("user_id")).otherwise(F.col("student_id")).alias("user_id"),
+        "stored_graded", "fresh_graded", "stored_check_ms", "fresh_check_ms",
+    )
+
+
+def reconcile(spark: SparkSession, t: Tables, target: str, run_time: datetime | int, tz: str = DEFAULT_TZ,
+              days: DayRange | None = None) -> DataFrame:
+    """Rewrite the days (of ``days``, or ever) whose stats no longer match the source, and return the
+    student-days that differed, with the values from before and after.
+
+    Days that were written more than once are rewritten too. All other days keep their rows. Students are
+    compared before they are expanded over classes, so a change of class alone rewrites nothing; a day
+    that is rewritten shows the classes of now. The rewritten days become visible together.
+    """
+    path = fresh_path(spark, "reconcile")
+    graded_counts_by_day(t, days, check_zone(tz)).write.partitionBy("stat_date").parquet(f"{path}/counts")
+    counts = spark.read.schema("student_id bigint, graded bigint, check_ms bigint, stat_date date").parquet(f"{path}/counts")
+    stored = read_daily_stats(spark, target)
+    if days is not None:
+        stored = stored.where(F.col("stat_date").between(F.lit(days.first), F.lit(days.last)))
+    stats_differences(stored, counts).write.parquet(f"{path}/differences")
+    differences = spark.read.parquet(f"{path}/differences")
+    twice = stored.groupBy("stat_date").agg(F.min("created_ms").alias("a"), F.max("created_ms").alias("b")).where("a < b")
+    differences.select("stat_date").union(twice.select("stat_date")).distinct().write.parquet(f"{path}/days")
+    affected = spark.read.parquet(f"{path}/days")
+    if not affected.isEmpty():
+        fresh = expand_over_memberships(counts.join(affected, "stat_date", "left_semi"), t, run_stamp_ms(run_time, tz))
+        publish(spark, target, write_version(fresh, target), affected, replaces=True)
+    return differences
+
+
 def run_student_graded_counts(spark: SparkSession, data_dir: str, day: date | str | None = None,
                               tz: str = DEFAULT_TZ) -> DataFrame:
     d = as_date(day) if day else report_day(DEFAULT_RUN_TIME, tz)
