@@ -1,4 +1,4 @@
-"""Fast approximate dashboards, heavy-hitter assignments and upload work sessions.
+"""Fast approximate dashboards and heavy-hitter assignments.
 
 Distinct students are counted after reducing uploads to one row per student (and day) and joining
 those to schools. This moves less data than a sketch of every upload, and small groups are exact.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classlens.functions.timerange import MS_PER_HOUR, DayRange, as_date, check_zone, local_date
@@ -20,7 +20,6 @@ from classlens.sources.tables import Tables, load_tables
 
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.001
-SESSION_GAP_MS = 1_800_000
 
 
 def _uploads_by_school(t: Tables, where: F.Column, *by: F.Column) -> DataFrame:
@@ -80,30 +79,6 @@ def approx_top_assignments(t: Tables, days: DayRange, share: float = HEAVY_SHARE
     return counts.where(F.col("uploads") >= F.lit(share) * total)
 
 
-def student_upload_sessions(t: Tables, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Each student's uploads split into work sessions: a new session starts when an upload comes
-    more than ``gap_ms`` after the previous one.
-
-    Uploads are first reduced to distinct (student, time, assignment) rows, so repeated rows never
-    enter the ordered window; each window partition holds one student's.
-    """
-    rows = t.submissions.where(
-        (F.col("is_uploaded") == 1) & (F.col("upload_ms") > 0) & F.col("student_id").isNotNull()
-    )
-    times = rows.groupBy("student_id", "upload_ms", "assignment_id").agg(F.count("*").alias("n"))
-    w = Window.partitionBy("student_id").orderBy("upload_ms", "assignment_id")
-    gap = F.col("upload_ms") - F.lag("upload_ms").over(w)
-    starts = F.when(gap.isNull() | (gap > gap_ms), F.col("upload_ms"))
-    labeled = times.withColumn("start", starts).withColumn(
-        "session_start", F.max("start").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return labeled.groupBy("student_id", "session_start").agg(
-        F.max("upload_ms").alias("session_end"),
-        F.sum("n").cast("bigint").alias("uploads"),
-        F.count_distinct("assignment_id").alias("assignments"),
-    )
-
-
 def run_approx_students_by_school(spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_PERIOD) -> DataFrame:
     return approx_students_by_school(load_tables(spark, data_dir), days)
 
@@ -120,7 +95,3 @@ def run_approx_grading_latency_quantiles(spark: SparkSession, data_dir: str,
 
 def run_approx_top_assignments(spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_PERIOD) -> DataFrame:
     return approx_top_assignments(load_tables(spark, data_dir), days)
-
-
-def run_student_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return student_upload_sessions(load_tables(spark, data_dir))

@@ -6,24 +6,3 @@ SELECT assignment_id, COUNT(*) AS uploads FROM r
 GROUP BY assignment_id
 HAVING COUNT(*) >= 0.001 * (SELECT COUNT(*) FROM r)
 """
-
-STUDENT_UPLOAD_SESSIONS_SQL = """
-WITH t AS (
-  SELECT student_id, upload_ms, assignment_id FROM submissions
-  WHERE is_uploaded = 1 AND upload_ms > 0 AND student_id IS NOT NULL
-), d AS (SELECT DISTINCT student_id, upload_ms FROM t),
-g AS (
-  SELECT student_id, upload_ms,
-         CASE WHEN upload_ms - LAG(upload_ms) OVER (PARTITION BY student_id ORDER BY upload_ms) <= 1800000
-              THEN 0 ELSE 1 END AS s
-  FROM d
-), n AS (
-  SELECT student_id, upload_ms,
-         SUM(s) OVER (PARTITION BY student_id ORDER BY upload_ms ROWS UNBOUNDED PRECEDING) AS sess
-  FROM g
-)
-SELECT t.student_id, MIN(t.upload_ms) AS session_start, MAX(t.upload_ms) AS session_end,
-       COUNT(*) AS uploads, COUNT(DISTINCT t.assignment_id) AS assignments
-FROM t JOIN n ON n.student_id = t.student_id AND n.upload_ms = t.upload_ms
-GROUP BY t.student_id, n.sess
-"""

@@ -77,7 +77,3 @@ def test_top_assignments(tables, odd_tables, duck_sf001, duck_odd):
                      period_sql(sql.APPROX_TOP_ASSIGNMENTS_SQL, YEAR))
     assert_same_rows(approximate.approx_top_assignments(odd_tables, YEAR), duck_odd,
                      period_sql(sql.APPROX_TOP_ASSIGNMENTS_SQL, YEAR))
-
-
-def test_upload_sessions(odd_tables, duck_odd):
-    assert_same_rows(approximate.student_upload_sessions(odd_tables), duck_odd, sql.STUDENT_UPLOAD_SESSIONS_SQL)
