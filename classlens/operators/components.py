@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classlens.sources.workspace import shared_dir
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``node, comp``: the least node reachable by ``a, b`` links, for all nodes with links.
+def _by_hash(node: str) -> Column:
+    """Nodes compare by hash first, so that long chains of rising ids are no worst case."""
+    return F.struct(F.xxhash64(node).alias("hash"), F.col(node).alias("id"))
+
+
+def merging_steps(links: DataFrame) -> list[DataFrame]:
+    """``node, into`` of each pass: every node joins the least of its neighbours, or that one's own choice.
 
-    Each pass takes the least label among a node's neighbours and then that label's own label, so
-    the number of passes grows with the logarithm of a long chain. Labels stay distributed.
+    The nodes of a pass are what the nodes of the one before joined into. Each pass drops links that
+    lie inside a joined node, so the graph shrinks by a constant factor and the number of passes
+    grows with the logarithm of its size, whatever its shape.
     """
     shared_dir(links.sparkSession)  # sets the folder for checkpoint()
-    edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("comp")).checkpoint()
-    while True:
-        near = edges.join(labels, edges["b"] == labels["node"]).groupBy(F.col("a").alias("node")).agg(F.min("comp").alias("near"))
-        step = labels.join(near, "node").select("node", F.col("comp").alias("old"), F.least("comp", "near").alias("comp"))
-        ahead = labels.select(F.col("node").alias("comp"), F.col("comp").alias("next"))
-        step = step.join(ahead, "comp", "left").select("node", "old", F.least("comp", "next").alias("comp")).checkpoint()
-        labels = step.select("node", "comp")
-        if step.where("comp <> old").isEmpty():
-            return labels
+    edges = links.select(_by_hash("a").alias("a"), _by_hash("b").alias("b")).checkpoint()
+    steps = []
+    while not steps or not edges.isEmpty():
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("into"))
+        ahead = least.select(F.col("node").alias("into"), F.col("into").alias("next"))
+        steps.append(least.join(ahead, "into").select("node", F.col("next").alias("into")).checkpoint())
+        for end in "ab":
+            moved = steps[-1].select(F.col("node").alias(end), F.col("into").alias("to"))
+            edges = edges.join(moved, end).drop(end).withColumnRenamed("to", end)
+        edges = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    return steps
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node, comp``: the least node reachable by ``a, b`` links, for all nodes with links."""
+    steps = merging_steps(links)
+    labels = steps.pop()
+    while steps:
+        later = labels.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        labels = steps.pop().join(later, "into", "left").select("node", F.coalesce("last", "into").alias("into"))
+    names = labels.groupBy("into").agg(F.min("node.id").alias("comp"))
+    return labels.join(names, "into").select(F.col("node.id").alias("node"), "comp").checkpoint()
