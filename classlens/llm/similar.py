@@ -5,8 +5,12 @@ shingles last, two sets of similarity 0.75 or more share a shingle among their f
 prefixes. Documents with equal prefixes and sizes form a group. Groups that share a prefix shingle
 are paired, and the members of paired groups are compared by their whole sets.
 
-A large family of near copies would give pairs without end, so pairs are made in two steps: first
-each group only with a few leaders; then only those that are not
+Shingles found in several documents are counted exactly; the counts only set the order. Two documents that share a shingle can
+be similar only if what follows it in both, in that order, is long enough. Group pairs are
+filtered by this and by size before their members are looked at.
+
+A large family of near copies would still give pairs without end, so pairs are made in two steps: first
+each group's head only with a few leaders, and its other members with the head; then only those that are not
 yet linked in some way. No pair that could join two components is left out.
 
 Odd input: documents without words have an empty set and stand alone. With fewer than five words
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classlens.operators.components import components
@@ -33,8 +37,12 @@ PERCENT = 75
 LEADERS = 4
 #: Bits that tell which sets may be needed again. Others that share a bit with one are read too.
 FILTER_BITS = 1 << 24
-#: Counters that shingles share when it is told how common they are. This sets the order only.
-COUNTERS = 1 << 20
+#: Shingles in fewer documents count as equally rare.
+COMMON = 3
+#: Common shingles whose counts are broadcast, 12 bytes each. If there are more, the rarest of them count as rare too.
+MOST_COMMON = 1 << 22
+#: Text whose shingles are counted in one group, and shingles that a task gathers before it deals them out.
+COUNTED_BYTES, DEALT = 256 << 20, 1 << 22
 
 #: Bytes of each hash that stored sets keep. They are only compared two sets at a time, where 40 bits
 #: keep shingles apart: sets of 1,000 meet a chance match about once in a million pairs.
@@ -87,24 +95,42 @@ def unpacked(data: pa.Buffer) -> np.ndarray:
     return out.view("<i8").ravel()
 
 
-def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The size and id of each set; at the end of the task, the counts of its shingles."""
-    counts = np.zeros(COUNTERS, np.int64)
-    for batch in batches:
-        sizes, nodes = [], []
-        for text in batch.column("text"):
-            hashes = shingles(text.as_py())
-            np.add.at(counts, hashes & (COUNTERS - 1), 1)
-            sizes.append(len(hashes))
-            nodes.append(set_id(hashes))
-        empty = pa.nulls(batch.num_rows, pa.list_(pa.int64()))
-        yield pa.record_batch({"doc": batch.column("doc"), "version": batch.column("version"), "size": pa.array(sizes, pa.int64()),
-            "node": pa.array(nodes, pa.int64()), "cells": empty, "counts": empty})
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({
-        **{name: pa.array([None], pa.int64()) for name in ("doc", "version", "size", "node")},
-        "cells": pa.array([cells], pa.list_(pa.int64())), "counts": pa.array([counts[cells]], pa.list_(pa.int64())),
-    })
+def count_key(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The group that counts a shingle, and 32 more bits of its hash."""
+    return ((hashes.view(U) >> U(32)) % U(parts) << U(32)) | (hashes.view(U) & U(0xFFFFFFFF))
+
+
+def common_shingles(texts: DataFrame, parts: int) -> DataFrame:
+    """``key, n`` of the shingles that ``COMMON`` texts or more have."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def dealt() -> pa.RecordBatch:
+            keys = np.sort(count_key(np.concatenate(held), parts))
+            part, starts = np.unique(keys >> U(32), return_index=True)
+            ends = np.append(starts[1:], len(keys))
+            low = keys.astype(np.uint32)
+            return pa.record_batch({"part": pa.array(part.astype(np.int64)), "low": pa.array([low[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())})
+
+        for batch in batches:
+            for text in batch.column("text"):
+                held.append(shingles(text.as_py()))
+                size += len(held[-1])
+                if size >= DEALT:
+                    yield dealt()
+                    held, size = [], 0
+        if size:
+            yield dealt()
+
+    def count(table: pa.Table) -> pa.Table:
+        low = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["low"]]))
+        starts = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
+        n = np.diff(np.append(starts, len(low)))
+        keys = (table["part"][0].as_py() << 32) | low[starts[n >= COMMON]].astype(np.int64)
+        return pa.table({"key": keys, "n": n[n >= COMMON]})
+
+    return texts.select("text").mapInArrow(deal, "part long, low binary").groupBy("part").applyInArrow(count, "key long, n long")
 
 
 def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,39 +158,52 @@ def linked_documents(df: DataFrame, id_col: str) -> DataFrame:
         table.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    seen = stored("sets", rows.withColumn("version", F.xxhash64("text")).mapInArrow(describe, "doc long, version long, size long, node long, cells array<long>, counts array<long>"))
-    cells = seen.where("cells is not null").select(F.explode(F.arrays_zip("cells", "counts")).alias("c"))
-    counts = np.zeros(COUNTERS, np.int64)
-    table = cells.groupBy(F.col("c.cells").alias("cell")).agg(F.sum("c.counts").alias("n")).toArrow()  # at most COUNTERS rows
-    counts[table["cell"].to_numpy()] = table["n"].to_numpy()
-    common = spark.sparkContext.broadcast(counts)
-    docs = seen.where("size is not null").select("doc", "version", "size", "node")
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = max(64, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // COUNTED_BYTES)
+    counted = stored("common", common_shingles(rows, parts))
+    total, least = 0, COMMON
+    for row in counted.groupBy("n").agg(F.count("*").alias("shingles")).orderBy(F.desc("n")).toLocalIterator():
+        total += row.shingles
+        if total > MOST_COMMON:
+            least = row.n + 1
+            break
+    table = counted.where(F.col("n") >= least).toArrow().sort_by("key")  # at most MOST_COMMON rows
+    common = spark.sparkContext.broadcast((table["key"].to_numpy(), np.minimum(table["n"].to_numpy(), 2**31 - 1).astype(np.int32)))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The size and id of each set; also group and prefix where a task meets the set first."""
+        keys, counts = common.value
         known: set[int] = set()
         for batch in batches:
-            out: dict[str, list] = {"node": [], "size": [], "group": [], "prefix": []}
-            for text in batch.column("text"):
+            out: dict[str, list] = {"size": [], "node": [], "group": [], "prefix": []}
+            for doc, text in zip(batch.column("doc"), batch.column("text")):
                 hashes = shingles(text.as_py())
-                node = set_id(hashes)
-                if not len(hashes) or node in known:
-                    continue
-                known.add(node)
-                order = np.lexsort((hashes, common.value[hashes & (COUNTERS - 1)]))
-                n = len(hashes)
-                prefix = hashes[order[: n - -(-PERCENT * n // 100) + 1]]
-                for column, value in zip(out.values(), (node, n, set_id(np.append(np.sort(prefix), n)), prefix)):
+                node, n = set_id(hashes), len(hashes)
+                group = prefix = None
+                if n and doc.is_valid and node not in known:
+                    known.add(node)
+                    own = count_key(hashes, parts).view(np.int64)
+                    at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
+                    often = np.where(keys[at] == own, counts[at], 0) if len(keys) else np.zeros(n, np.int32)
+                    prefix = hashes[np.lexsort((hashes, often))[: n - -(-PERCENT * n // 100) + 1]]
+                    group = set_id(np.append(np.sort(prefix), n))
+                for column, value in zip(out.values(), (n, node, group, prefix)):
                     column.append(value)
-            yield pa.record_batch({k: pa.array(v, pa.list_(pa.int64()) if k == "prefix" else pa.int64()) for k, v in out.items()})
+            yield pa.record_batch({
+                "doc": batch.column("doc"), "version": batch.column("version"),
+                **{k: pa.array(v, pa.list_(pa.int64()) if k == "prefix" else pa.int64()) for k, v in out.items()},
+            })
 
-    starts = stored("prefixes", texts.mapInArrow(prefixes, "node long, size long, group long, prefix array<long>"))
+    seen = stored("sets", rows.withColumn("version", F.xxhash64("text")).mapInArrow(describe, "doc long, version long, size long, node long, group long, prefix array<long>"))
+    docs = seen.select("doc", "version", "size", "node")
+    starts = seen.where("group is not null")
     members = starts.select("group", "node", "size").distinct()
-    entries = starts.select("group", F.explode("prefix").alias("token"))
-    entries = entries.repartition("token").distinct()
+    # ``left``: how much of the set lies from this shingle on.
+    entries = starts.select("group", "size", F.posexplode("prefix").alias("place", "token"))
+    entries = entries.select("token", "group", "size", (F.col("size") - F.col("place")).alias("left")).repartition("token").distinct()
     by_token = Window.partitionBy("token").orderBy(F.xxhash64(F.pmod("token", F.lit(LEADERS)), "group"), "group")
-    placed = entries.withColumn("place", F.row_number().over(by_token)).withColumn("leader", F.first("group").over(by_token))
+    placed = entries.withColumn("leader", F.first(F.struct("group", "size", "left")).over(by_token))
     placed = placed.withColumn("more", F.lead("group").over(by_token).isNotNull())
-    shared = stored("shared", placed.where("place > 1 or more").select("token", "group", "leader"))
+    shared = stored("shared", placed.where("leader.group <> group or more"))
 
     # Members of groups that meet another, or that hold several sets.
     many = members.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
@@ -195,31 +234,35 @@ def linked_documents(df: DataFrame, id_col: str) -> DataFrame:
         a, b = (held.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
         return pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long")
 
-    def expanded(groups: DataFrame) -> DataFrame:
-        """Pairs of members, whose sizes allow a link, of paired groups ``g, h``."""
-        a = members.select(F.col("group").alias("g"), F.col("node").alias("a"), F.col("size").alias("size_a"))
-        b = members.select(F.col("group").alias("h"), F.col("node").alias("b"), F.col("size").alias("size_b"))
-        return groups.join(a, "g").join(b, "h").where(
-            f"a <> b and 100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)"
-        ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    led = shared.where("group <> leader").select(F.least("group", "leader").alias("g"), F.greatest("group", "leader").alias("h"))
-    first = stored("first", links(expanded(led.union(many.select("group", "group")).distinct())))
-    linked = components(first)
-
-    # A group whose members are all in one component needs no more pairs with groups of that component.
-    whole = members.join(linked, "node", "left").groupBy("group").agg(
-        F.min(F.coalesce("comp", "node")).alias("low"), F.max(F.coalesce("comp", "node")).alias("high")
-    ).select("group", F.when(F.col("low") == F.col("high"), F.col("low")).alias("comp"))
-    open_tokens = shared.join(whole, "group")
-    apart = open_tokens.groupBy("token").agg(F.min("comp").alias("low"), F.max("comp").alias("high"), F.count("*").alias("n"), F.count("comp").alias("known"))
-    apart = apart.where("n > 2 and (low <> high or known < n)").select("token")
-    rest = stored("rest", open_tokens.join(apart, "token", "left_semi").select("token", "group", "comp"))
-    other = rest.select("token", F.col("group").alias("h"), F.col("comp").alias("comp_h"))
-    pairs = rest.withColumnRenamed("group", "g").join(other, "token").where(
-        "g < h and (comp is null or comp_h is null or comp <> comp_h)"
-    ).select("g", "h").distinct()
-    second = stored("second", links(expanded(pairs.join(led.distinct(), ["g", "h"], "left_anti"))))
+    def possible(a: str, b: str) -> Column:
+        """Whether two sets can be similar, of which ``left`` lies from their first common shingle on."""
+        sizes = [F.col(f"{x}size") for x in (a, b)]
+        return (100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes)) & (
+            (100 + PERCENT) * F.least(f"{a}left", f"{b}left") >= PERCENT * (sizes[0] + sizes[1])
+        )
+
+    heads = members.groupBy("group").agg(F.min("node").alias("head"))
+    led = shared.where((F.col("leader.group") != F.col("group")) & possible("", "leader."))
+    led = led.select("group", F.col("leader.group").alias("leader")).distinct()
+    led = led.join(heads, "group").join(heads.select(F.col("group").alias("leader"), F.col("head").alias("b")), "leader")
+    within = members.join(heads, "group").where("node <> head")
+    first = led.select(F.least("head", "b").alias("a"), F.greatest("head", "b").alias("b")).where("a <> b")
+    first = stored("first", links(first.union(within.select(F.least("node", "head"), F.greatest("node", "head"))).distinct()))
+
+    # Only members of different components are still to be compared.
+    labelled = stored("labelled", members.join(components(first), "node", "left").select("node", "group", F.coalesce("comp", "node").alias("comp")))
+    kinds = labelled.select("group", "comp").distinct()
+    open_tokens = shared.select("token", "group", "size", "left").join(kinds, "group")
+    apart = open_tokens.groupBy("token").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high")
+    rest = stored("rest", open_tokens.join(apart.select("token"), "token", "left_semi"))
+    other = rest.select("token", F.struct("group", "size", "left", "comp").alias("h"))
+    pairs = rest.join(other, "token").where((F.col("comp") < F.col("h.comp")) & possible("", "h."))
+    pairs = pairs.select("group", "comp", F.col("h.group").alias("group_h"), F.col("h.comp").alias("comp_h"))
+    same = kinds.join(kinds.select("group", F.col("comp").alias("comp_h")), "group").where("comp < comp_h")
+    pairs = pairs.union(same.select("group", "comp", "group", "comp_h")).distinct()
+    a = labelled.select("group", "comp", F.col("node").alias("a"))
+    b = labelled.select(F.col("group").alias("group_h"), F.col("comp").alias("comp_h"), F.col("node").alias("b"))
+    second = stored("second", links(pairs.join(a, ["group", "comp"]).join(b, ["group_h", "comp_h"]).select("a", "b").distinct()))
     final = components(first.union(second))
 
     return docs.join(final, "node", "left").select("doc", "version", "size", F.coalesce("comp", "node").alias("comp"))
