@@ -27,10 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from classlens.llm.words import text_slices
+
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-#: Words that a worker process remembers with their ids, over all its tasks, before it starts afresh.
-REMEMBERED = 600_000
+#: Characters of the words that a worker process remembers with their ids, over all its tasks, before it starts afresh.
+REMEMBERED = 1 << 21
+#: Bytes of text that are encoded together, and table cells in which equal-length words advance together.
+TOGETHER, CELLS = 1 << 20, 1 << 20
 LONGEST_WORD = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Most substrings are no pieces: a table of 2^20 marks, by other bits of the hash, tells without a search.
@@ -53,6 +57,7 @@ class PieceModel:
         self.bytes = {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.silent = {i for i in range(len(self.pieces)) if source.is_control(i)}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.remembered = 0
         #: Place in the order of merges; single characters come before all.
         self.rank = {p: -source.get_score(i) for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
@@ -83,7 +88,7 @@ class PieceModel:
         self.raw = [self.bytes.get(i, b"" if i in self.silent else p.encode()) for i, p in enumerate(self.pieces)]
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}}
+        return self.__dict__ | {"known": {}, "remembered": 0}
 
     @staticmethod
     def _mark(keys: np.ndarray) -> np.ndarray:
@@ -182,8 +187,9 @@ class PieceModel:
             else:
                 groups.setdefault(len(word), []).append(word)
         for size, group in groups.items():
-            for at in range(0, len(group), 20_000):
-                some = group[at : at + 20_000]
+            rows = 1 + CELLS // (size * min(size, self.longest))
+            for at in range(0, len(group), rows):
+                some = group[at : at + rows]
                 points = np.frombuffer("".join(some).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, size)
                 counts, pieces, strange = self.follow(self.segment(points))
                 ends = np.cumsum(counts).tolist()
@@ -244,15 +250,17 @@ class PieceModel:
             for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode("utf-8", "replace")])
         )
 
-    def encode(self, texts: list[str | None], known: dict[str, tuple[int, ...]]) -> list[list[int] | None]:
-        """Ids of every text; ``known`` keeps the words met so far."""
+    def encode(self, texts: list[str | None]) -> list[list[int] | None]:
+        """Ids of every text. The words met are remembered up to a number of characters."""
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = {w for words in split for w in words if w not in known}
-        if len(known) > REMEMBERED:
-            known.clear()
+        new = {w for words in split for w in words if w not in self.known}
+        self.remembered += sum(map(len, new))
+        if self.remembered > REMEMBERED:
+            self.known.clear()
             new = {w for words in split for w in words}
-        known.update(self.encode_words(sorted(new)))
-        return [None if t is None else list(chain.from_iterable(map(known.__getitem__, s))) for t, s in zip(texts, split)]
+            self.remembered = sum(map(len, new))
+        self.known.update(self.encode_words(sorted(new)))
+        return [None if t is None else list(chain.from_iterable(map(self.known.__getitem__, s))) for t, s in zip(texts, split)]
 
     def decode(self, ids: list[int] | None) -> str | None:
         if ids is None:
@@ -270,23 +278,31 @@ def default_model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def slices(batch: pa.RecordBatch, rows: int = 1_024) -> Iterator[pa.RecordBatch]:
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
-
-
-def encode_texts(df: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
-    """All columns of ``df`` and the piece ids of its whole texts, as ``ids_col``."""
+def encode_texts(
+    df: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids", decoded_col: str | None = None
+) -> DataFrame:
+    """All columns of ``df`` and the piece ids of its whole texts, as ``ids_col``. With ``decoded_col``, also
+    the texts that these ids decode to, by the same worker. Columns of these names are replaced."""
     model = df.sparkSession.sparkContext.broadcast(load_model(model_file))
-    kept = df.drop(ids_col)
+    new = [ids_col] if decoded_col is None else [ids_col, decoded_col]
+    kept = df.drop(*new)
     at = kept.columns.index(text_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(slices, batches)):
-            ids = pa.array(model.value.encode(batch.column(at).to_pylist(), model.value.known), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, ids_col])
+        for batch in text_slices(batches, text_col, TOGETHER):
+            found = model.value.encode(batch.column(at).to_pylist())
+            columns = [pa.array(found, pa.list_(pa.int32()))]
+            if decoded_col is not None:
+                columns.append(pa.array(map(model.value.decode, found), pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *new])
+
+    types = [ArrayType(IntegerType()), StringType()]
+    return kept.mapInArrow(encode, StructType([*kept.schema, *(StructField(n, t) for n, t in zip(new, types))]))
+
 
-    return kept.mapInArrow(encode, StructType([*kept.schema, StructField(ids_col, ArrayType(IntegerType()))]))
+def slices(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
 
 
 def decode_ids(df: DataFrame, model_file: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
@@ -311,8 +327,8 @@ def decode_ids(df: DataFrame, model_file: str, ids_col: str = "piece_ids", text_
 def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives back the text."""
     model_file = model_file or default_model_file()
-    encoded = encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), model_file)
-    return decode_ids(encoded, model_file).select(
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return encode_texts(docs, model_file, decoded_col="decoded").select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
         F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"),
     )

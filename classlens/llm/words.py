@@ -31,8 +31,8 @@ def offsets_of(array: pa.Array) -> np.ndarray:
     return np.frombuffer(array.buffers()[1], np.int32)[array.offset : array.offset + len(array) + 1].astype(np.int64)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text; a longer text comes alone."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text; a longer text comes alone."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -41,7 +41,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         at = 0
         while at < batch.num_rows:
             before = upto[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(upto, before + SLICE_BYTES, "right")))
+            end = max(at + 1, int(np.searchsorted(upto, before + size, "right")))
             yield batch.slice(at, end - at)
             at = end
 

@@ -185,8 +185,9 @@ def test_pieces_equal_the_library_and_decode(spark):
     model_file = pieces.default_model_file()
     texts = [prose(1), "  a   b\n\tc", "hahahaha ====== naïve 日本 " + "ab" * 90, *ODD_TEXTS]
     source = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    out = pieces.decode_ids(pieces.encode_texts(documents(spark, texts), model_file), model_file)
+    out = pieces.decode_ids(pieces.encode_texts(documents(spark, texts), model_file, decoded_col="at_once"), model_file)
     for r in out.collect():
+        assert r.at_once == r.decoded
         assert r.piece_ids == (None if r.text is None else source.encode(r.text))
         assert r.decoded == r.text
 
