@@ -32,9 +32,9 @@ from classlens.llm.words import text_slices
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Characters of the words that a worker process remembers with their ids, over all its tasks, before it starts afresh.
-REMEMBERED = 1 << 21
+REMEMBERED = 1 << 23
 #: Bytes of text that are encoded together, and table cells in which equal-length words advance together.
-TOGETHER, CELLS = 1 << 20, 1 << 20
+TOGETHER, CELLS = 1 << 22, 1 << 22
 LONGEST_WORD = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Most substrings are no pieces: a table of 2^20 marks, by other bits of the hash, tells without a search.
