@@ -11,7 +11,8 @@ filtered by this and by size before their members are looked at.
 
 A large family of near copies would still give pairs without end, so pairs are made in two steps: first
 each group's head only with a few leaders, and its other members with the head; then only those that are not
-yet linked in some way. No pair that could join two components is left out.
+yet linked in some way, unless bit marks of the two sets show that too many shingles differ. No pair that could join
+two components is left out.
 
 Odd input: documents without words have an empty set and stand alone. With fewer than five words
 the whole text is one shingle. An empty table gives no rows. Ids are whole numbers. A document
@@ -35,6 +36,8 @@ WORDS = 5
 PERCENT = 75
 #: Leaders that a large family of groups has, about.
 LEADERS = 4
+#: Marks of a set: for so many classes of shingles, whether it has an odd number of them.
+MARKS = 512
 #: Bits that tell which sets may be needed again. Others that share a bit with one are read too.
 FILTER_BITS = 1 << 24
 #: Shingles in fewer documents count as equally rare.
@@ -123,14 +126,14 @@ def common_shingles(texts: DataFrame, parts: int) -> DataFrame:
         if size:
             yield dealt()
 
-    def count(table: pa.Table) -> pa.Table:
+    def counted(table: pa.Table) -> pa.Table:
         low = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["low"]]))
         starts = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
         n = np.diff(np.append(starts, len(low)))
         keys = (table["part"][0].as_py() << 32) | low[starts[n >= COMMON]].astype(np.int64)
         return pa.table({"key": keys, "n": n[n >= COMMON]})
 
-    return texts.select("text").mapInArrow(deal, "part long, low binary").groupBy("part").applyInArrow(count, "key long, n long")
+    return texts.select("text").mapInArrow(deal, "part long, low binary").groupBy("part").applyInArrow(counted, "key long, n long")
 
 
 def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,11 +177,11 @@ def linked_documents(df: DataFrame, id_col: str) -> DataFrame:
         keys, counts = common.value
         known: set[int] = set()
         for batch in batches:
-            out: dict[str, list] = {"size": [], "node": [], "group": [], "prefix": []}
+            out: dict[str, list] = {"size": [], "node": [], "group": [], "prefix": [], "marks": []}
             for doc, text in zip(batch.column("doc"), batch.column("text")):
                 hashes = shingles(text.as_py())
                 node, n = set_id(hashes), len(hashes)
-                group = prefix = None
+                group = prefix = marks = None
                 if n and doc.is_valid and node not in known:
                     known.add(node)
                     own = count_key(hashes, parts).view(np.int64)
@@ -186,17 +189,18 @@ def linked_documents(df: DataFrame, id_col: str) -> DataFrame:
                     often = np.where(keys[at] == own, counts[at], 0) if len(keys) else np.zeros(n, np.int32)
                     prefix = hashes[np.lexsort((hashes, often))[: n - -(-PERCENT * n // 100) + 1]]
                     group = set_id(np.append(np.sort(prefix), n))
-                for column, value in zip(out.values(), (n, node, group, prefix)):
+                    marks = np.packbits(np.bincount(hashes & (MARKS - 1), minlength=MARKS) & 1 == 1).view(np.int64)
+                for column, value in zip(out.values(), (n, node, group, prefix, marks)):
                     column.append(value)
             yield pa.record_batch({
                 "doc": batch.column("doc"), "version": batch.column("version"),
-                **{k: pa.array(v, pa.list_(pa.int64()) if k == "prefix" else pa.int64()) for k, v in out.items()},
+                **{k: pa.array(v, pa.list_(pa.int64()) if k in ("prefix", "marks") else pa.int64()) for k, v in out.items()},
             })
 
-    seen = stored("sets", rows.withColumn("version", F.xxhash64("text")).mapInArrow(describe, "doc long, version long, size long, node long, group long, prefix array<long>"))
+    seen = stored("sets", rows.withColumn("version", F.xxhash64("text")).mapInArrow(describe, "doc long, version long, size long, node long, group long, prefix array<long>, marks array<long>"))
     docs = seen.select("doc", "version", "size", "node")
     starts = seen.where("group is not null")
-    members = starts.select("group", "node", "size").distinct()
+    members = starts.select("group", "node", "size", "marks").distinct()
     # ``left``: how much of the set lies from this shingle on.
     entries = starts.select("group", "size", F.posexplode("prefix").alias("place", "token"))
     entries = entries.select("token", "group", "size", (F.col("size") - F.col("place")).alias("left")).repartition("token").distinct()
@@ -241,6 +245,11 @@ def linked_documents(df: DataFrame, id_col: str) -> DataFrame:
             (100 + PERCENT) * F.least(f"{a}left", f"{b}left") >= PERCENT * (sizes[0] + sizes[1])
         )
 
+    def close(a: str, b: str) -> Column:
+        """Whether the marks of two sets allow a link: each mark that differs stands for a shingle that only one has."""
+        differ = sum(F.bit_count(F.col(f"{a}marks")[i].bitwiseXOR(F.col(f"{b}marks")[i])) for i in range(MARKS // 64))
+        return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col(f"{a}size") + F.col(f"{b}size"))
+
     heads = members.groupBy("group").agg(F.min("node").alias("head"))
     led = shared.where((F.col("leader.group") != F.col("group")) & possible("", "leader."))
     led = led.select("group", F.col("leader.group").alias("leader")).distinct()
@@ -250,19 +259,16 @@ def linked_documents(df: DataFrame, id_col: str) -> DataFrame:
     first = stored("first", links(first.union(within.select(F.least("node", "head"), F.greatest("node", "head"))).distinct()))
 
     # Only members of different components are still to be compared.
-    labelled = stored("labelled", members.join(components(first), "node", "left").select("node", "group", F.coalesce("comp", "node").alias("comp")))
-    kinds = labelled.select("group", "comp").distinct()
-    open_tokens = shared.select("token", "group", "size", "left").join(kinds, "group")
+    labelled = stored("labelled", members.join(components(first), "node", "left").withColumn("comp", F.coalesce("comp", "node")))
+    open_tokens = shared.select("token", "group", "left").join(labelled, "group")
     apart = open_tokens.groupBy("token").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high")
-    rest = stored("rest", open_tokens.join(apart.select("token"), "token", "left_semi"))
-    other = rest.select("token", F.struct("group", "size", "left", "comp").alias("h"))
-    pairs = rest.join(other, "token").where((F.col("comp") < F.col("h.comp")) & possible("", "h."))
-    pairs = pairs.select("group", "comp", F.col("h.group").alias("group_h"), F.col("h.comp").alias("comp_h"))
-    same = kinds.join(kinds.select("group", F.col("comp").alias("comp_h")), "group").where("comp < comp_h")
-    pairs = pairs.union(same.select("group", "comp", "group", "comp_h")).distinct()
-    a = labelled.select("group", "comp", F.col("node").alias("a"))
-    b = labelled.select(F.col("group").alias("group_h"), F.col("comp").alias("comp_h"), F.col("node").alias("b"))
-    second = stored("second", links(pairs.join(a, ["group", "comp"]).join(b, ["group_h", "comp_h"]).select("a", "b").distinct()))
+    rest = stored("rest", open_tokens.join(apart.select("token"), "token", "left_semi").drop("group"))
+    other = rest.select("token", F.struct("node", "size", "left", "comp", "marks").alias("h"))
+    pairs = rest.join(other, "token").where((F.col("comp") < F.col("h.comp")) & possible("", "h.") & close("", "h."))
+    inside = labelled.select("group", F.struct("node", "size", "comp", "marks").alias("h"))
+    inside = labelled.join(inside, "group").where((F.col("comp") < F.col("h.comp")) & close("", "h."))
+    pairs = pairs.select("node", "h.node").union(inside.select("node", "h.node")).toDF("a", "b").distinct()
+    second = stored("second", links(pairs))
     final = components(first.union(second))
 
     return docs.join(final, "node", "left").select("doc", "version", "size", F.coalesce("comp", "node").alias("comp"))

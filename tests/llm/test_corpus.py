@@ -111,6 +111,26 @@ def test_similar_documents_equal_brute_force(spark):
     assert got == {i: (len(s), comp[i]) for i, s in enumerate(sets)}
 
 
+def test_a_large_family_of_loosely_similar_copies(spark):
+    """Copies with edits of their own, so that many are linked only through others."""
+    rng = np.random.default_rng(4)
+    texts = []
+    for i in range(90):
+        words = prose(i % 2, 200).split()
+        for at in rng.choice(200, 3, replace=False):
+            words[at] = f"edit{i}-{at}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    comp = list(range(len(texts)))
+    for _ in range(8):
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 75 * len(a | b):
+                    comp[i] = comp[j] = min(comp[i], comp[j])
+    got = {r.doc_id: r.component_id for r in similar.similar_documents(documents(spark, texts)).collect()}
+    assert got == dict(enumerate(comp))
+
+
 def test_similar_documents_without_ids_or_with_repeated_ones(spark):
     a, b, c = (prose(i) for i in (1, 2, 3))
     near = f"{a} more"
