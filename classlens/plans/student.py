@@ -185,8 +185,8 @@ def reconcile(spark: SparkSession, t: Tables, target: str, run_time: datetime |
     that is rewritten shows the classes of now. The rewritten days become visible together.
     """
     path = fresh_path(spark, "reconcile")
-    graded_counts_by_day(t, days, check_zone(tz)).write.partitionBy("stat_date").parquet(f"{path}/counts")
-    counts = spark.read.schema("student_id bigint, graded bigint, check_ms bigint, stat_date date").parquet(f"{path}/counts")
+    graded_counts_by_day(t, days, check_zone(tz)).write.parquet(f"{path}/counts")
+    counts = spark.read.parquet(f"{path}/counts")
     stored = read_daily_stats(spark, target)
     if days is not None:
         stored = stored.where(F.col("stat_date").between(F.lit(days.first), F.lit(days.last)))
