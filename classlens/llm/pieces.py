@@ -34,7 +34,7 @@ WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Characters of the words that a worker process remembers with their ids, over all its tasks, before it starts afresh.
 REMEMBERED = 1 << 23
 #: Bytes of text that are encoded together, and table cells in which equal-length words advance together.
-TOGETHER, CELLS = 1 << 22, 1 << 22
+TOGETHER, CELLS = 1 << 23, 1 << 22
 LONGEST_WORD = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Most substrings are no pieces: a table of 2^20 marks, by other bits of the hash, tells without a search.
@@ -177,7 +177,7 @@ class PieceModel:
             np.maximum.at(last[:, end], row[fits], piece[fits])
         return last
 
-    def encode_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+    def encode_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
         """Ids of each word, as tuples: the garbage collector need not visit them again and again."""
         found = {}
         groups: dict[int, list[str]] = {}
@@ -253,13 +253,14 @@ class PieceModel:
     def encode(self, texts: list[str | None]) -> list[list[int] | None]:
         """Ids of every text. The words met are remembered up to a number of characters."""
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
+        met = set(chain.from_iterable(split))
+        new = met.difference(self.known)
         self.remembered += sum(map(len, new))
         if self.remembered > REMEMBERED:
             self.known.clear()
-            new = {w for words in split for w in words}
+            new = met
             self.remembered = sum(map(len, new))
-        self.known.update(self.encode_words(sorted(new)))
+        self.known.update(self.encode_words(new))
         return [None if t is None else list(chain.from_iterable(map(self.known.__getitem__, s))) for t, s in zip(texts, split)]
 
     def decode(self, ids: list[int] | None) -> str | None:
