@@ -243,8 +243,8 @@ def platform_content_usage(t: Tables, days: DayRange) -> DataFrame:
 
 
 def normalized_client(c: F.Column) -> F.Column:
-    """Client name without surrounding white space, in lower case; null becomes 'unknown'."""
-    trimmed = F.regexp_replace(c, r"^[\s　]+|[\s　]+$", "")
+    """Client name without surrounding white space of any kind, in lower case; null becomes 'unknown'."""
+    trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
     return F.coalesce(F.lower(trimmed), F.lit("unknown"))
 
 

@@ -67,3 +67,9 @@ def test_exact_quantile_ranks(spark):
     out = {r.g: r for r in exact_quantiles(df, ["g"], "v", "w", {"m": 0.5, "p": 0.9}, 3).collect()}
     assert (out["a"].n, out["a"].m, out["a"].p) == (10, 5, 9)
     assert (out["b"].n, out["b"].m, out["b"].p) == (3, 7, 7)
+
+
+def test_client_names_lose_white_space_of_any_kind(spark):
+    names = ["\u00a0iOS\u2003", "\u3000ios \t", "i os", None]
+    df = spark.createDataFrame([(n,) for n in names], "client string")
+    assert [r[0] for r in df.select(activity.normalized_client(df.client)).collect()] == ["ios", "ios", "i os", "unknown"]
