@@ -1,7 +1,7 @@
 """Fast approximate dashboards and heavy-hitter assignments.
 
-Distinct students are counted after reducing uploads to one row per student (and day) and joining
-those to schools. This moves less data than a sketch of every upload, and small groups are exact.
+Distinct students come from stored sketches per school and day (``plans/upload_sketches.py``), which merge
+over any range of days without reading submissions again.
 Approximate quantiles use ``percentile_approx`` with an accuracy whose rank error (1 / accuracy of
 the group size) is well inside one percent.
 """
@@ -13,39 +13,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classlens.functions.timerange import MS_PER_HOUR, DayRange, as_date, check_zone, local_date
+from classlens.functions.timerange import MS_PER_HOUR, DayRange, as_date
 from classlens.plans.activity import graded_latencies
 from classlens.plans.settings import DEFAULT_PERIOD, DEFAULT_TZ
+from classlens.plans.upload_sketches import count_uploads, read_upload_sketches, within, write_upload_sketches
 from classlens.sources.tables import Tables, load_tables
+from classlens.sources.workspace import fresh_path
 
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.001
 
 
-def _uploads_by_school(t: Tables, where: F.Column, *by: F.Column) -> DataFrame:
-    """Per school and ``by``: ``uploads`` and distinct uploading ``students``."""
-    rows = t.submissions.where(where & F.col("student_id").isNotNull()).select("student_id", *by)
-    keys = [c for c in rows.columns if c != "student_id"]
-    per_student = rows.groupBy("student_id", *keys).agg(F.count("*").alias("n"))
-    users = t.users.where(F.col("school_id").isNotNull()).groupBy(
-        F.col("user_id").alias("student_id"), "school_id"
-    ).agg(F.count("*").alias("copies"))
-    return per_student.join(users, "student_id").groupBy("school_id", *keys).agg(
-        F.sum(F.col("n") * F.col("copies")).alias("uploads"), F.count("*").alias("students")
-    )
-
-
-def approx_students_by_school(t: Tables, days: DayRange) -> DataFrame:
-    """Per school: uploads in range and distinct uploading students."""
-    rows = _uploads_by_school(t, (F.col("is_uploaded") == 1) & days.contains("upload_ms"))
-    return rows.withColumnsRenamed({"uploads": "submissions", "students": "submitting_students"})
+def approx_students_by_school(sketches: DataFrame, days: DayRange) -> DataFrame:
+    """Per school: uploads in range and distinct uploading students, from stored upload sketches."""
+    counts = count_uploads(sketches.where(within(days)), "school_id")
+    return counts.withColumnsRenamed({"uploads": "submissions", "students": "submitting_students"})
 
 
-def approx_active_students_daily(t: Tables, d1, d2, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Per school and local day: uploads and distinct uploading students."""
-    days = DayRange(as_date(d1, "d1"), as_date(d2, "d2"), check_zone(tz))
-    uploaded = (F.col("is_uploaded") == 1) & days.covers_whole_days("upload_ms")
-    return _uploads_by_school(t, uploaded, local_date("upload_ms", tz).alias("day"))
+def approx_active_students_daily(sketches: DataFrame, d1, d2) -> DataFrame:
+    """Per school and local day: uploads and distinct uploading students, from stored upload sketches."""
+    days = DayRange(as_date(d1, "d1"), as_date(d2, "d2"), full_last_second=True)
+    return count_uploads(sketches.where(within(days)), "school_id", "day")
 
 
 def approx_grading_latency_quantiles(t: Tables, days: DayRange) -> DataFrame:
@@ -79,13 +67,26 @@ def approx_top_assignments(t: Tables, days: DayRange, share: float = HEAVY_SHARE
     return counts.where(F.col("uploads") >= F.lit(share) * total)
 
 
-def run_approx_students_by_school(spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_PERIOD) -> DataFrame:
-    return approx_students_by_school(load_tables(spark, data_dir), days)
+def _fresh_sketches(spark: SparkSession, data_dir: str, days: DayRange) -> DataFrame:
+    """Sketches of the months of ``days``, written to the shared folder and read back."""
+    path = fresh_path(spark, "upload-sketches")
+    write_upload_sketches(load_tables(spark, data_dir), path, days.first, days.last, days.tz)
+    return read_upload_sketches(spark, path)
+
+
+def run_approx_students_by_school(spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_PERIOD,
+                                  sketches: str | None = None) -> DataFrame:
+    """Answers from the table at ``sketches``; without one, the months of ``days`` are sketched first."""
+    stored = read_upload_sketches(spark, sketches) if sketches else _fresh_sketches(spark, data_dir, days)
+    return approx_students_by_school(stored, days)
 
 
-def run_approx_active_students_daily(spark: SparkSession, data_dir: str, d1=date(2016, 1, 4),
-                                     d2=date(2016, 1, 31), tz: str = DEFAULT_TZ) -> DataFrame:
-    return approx_active_students_daily(load_tables(spark, data_dir), d1, d2, tz)
+def run_approx_active_students_daily(spark: SparkSession, data_dir: str, d1=date(2016, 1, 4), d2=date(2016, 1, 31),
+                                     tz: str = DEFAULT_TZ, sketches: str | None = None) -> DataFrame:
+    """Answers from the table at ``sketches``; without one, the months of the range are sketched first."""
+    stored = read_upload_sketches(spark, sketches) if sketches else _fresh_sketches(
+        spark, data_dir, DayRange.of(d1, d2, tz))
+    return approx_active_students_daily(stored, d1, d2)
 
 
 def run_approx_grading_latency_quantiles(spark: SparkSession, data_dir: str,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from classlens.functions.text import contains_text
 from classlens.functions.timerange import DayRange
 from classlens.operators import metrics as m
+from classlens.operators.heavy_keys import heavy_keys, join_spread
 from classlens.operators.paging import first_rows, page
 from classlens.plans.school import _empty
 from classlens.plans.settings import DEFAULT_PERIOD
@@ -100,13 +101,12 @@ def class_submissions(t: Tables, days: DayRange) -> DataFrame:
 def class_grading(t: Tables, days: DayRange) -> DataFrame:
     """Per (creator, class) of the assignment: answers graded in range, uploaded or not, and the
     distinct students graded. Groups whose answers in range are all ungraded show zeros."""
-    per_student = (
-        t.submissions.where(days.contains("check_ms"))
-        .groupBy("assignment_id", "student_id")
-        .agg(F.count_if(F.col("is_checked") == 1).alias("g"))
-    )
+    rows = t.submissions.where(days.contains("check_ms"))
+    per_student = rows.groupBy("assignment_id", "student_id").agg(F.count_if(F.col("is_checked") == 1).alias("g"))
+    # The platform-wide assignment keeps a row per student here, so its rows are dealt over many tasks.
+    heavy = heavy_keys(rows, "assignment_id")
     per_pair_student = (
-        _by_assignment_pair(per_student, t)
+        join_spread(per_student, _assignment_pairs(t), "assignment_id", heavy, spread_by="student_id")
         .groupBy("teacher_id", "class_id", "student_id")
         .agg(F.sum("g").alias("g"))
     )
