@@ -7,7 +7,8 @@ and so on). The tree is grown from a small labelled table of typical blocks.
 
 Odd input: null, empty and unmarked pages are one block or none; unclosed tags end with their
 parent. Character references are decoded, white space inside a block becomes one space, and blocks
-are joined by a line feed in page order.
+are joined by a line feed in page order. An empty table gives no rows, repeated rows are each extracted, and
+columns other than ``page_id``, ``url`` and ``html`` are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -42,12 +43,28 @@ PLACE_WORDS = set(
     "area bar body bottom box buttons container content fixed form global inner left links list main message outer posts "
     "primary right secondary section site slot sticky top unit wrap wrapper".split()
 )
+#: Words that end the name of an advert, a reader's part or a notice, whoever it belongs to: "google-ad", "user-comments".
+OWNED_WORDS = set(
+    "ad ads advert advertisement adverts comment comments cookie cookies newsletter popup replies sidebar sponsor".split()
+)
+#: Words before it that only tell whether a page has such a part.
+STATE_WORDS = set("has hide no show with without".split())
 MAIN_TAGS = {"article", "main"}
+#: Items whose end tag may be left out: the items that the next one ends, and the tags that hold them.
+OPEN_ITEMS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
+}
 #: Tags that are no part around the main text, whatever their names.
 UNNAMED_TAGS = set("html body main h1 h2 h3 h4 h5 h6 p".split())
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# Quotes delimit a value only right after "=". Possessive, so that a tag without an end is given up at once.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>", re.S
+)
+NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+LINK = re.compile(r"(?<![\w-])href\s*=", re.I)
+TITLE_OR_TEXT = re.compile(r"<(article|p)\b", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+")
 
 
@@ -70,8 +87,27 @@ class Block:
 def marks_aside(tag: str, attributes: str) -> bool:
     if tag in ASIDE_TAGS or tag in UNNAMED_TAGS:
         return tag in ASIDE_TAGS
-    names = (set(map(str.lower, NAME_WORD.findall(name))) for found in NAMED.findall(attributes) for name in "".join(found).split())
-    return any(words & ASIDE_WORDS and words <= ASIDE_WORDS | PLACE_WORDS for words in names)
+    names = ([w.lower() for w in NAME_WORD.findall(name)] for found in NAMED.findall(attributes) for name in "".join(found).split())
+    return any(names_aside(words) for words in names)
+
+
+def names_aside(words: list[str]) -> bool:
+    if ASIDE_WORDS.intersection(words) and ASIDE_WORDS.union(PLACE_WORDS).issuperset(words):
+        return True
+    telling = [w for w in words if w not in PLACE_WORDS]
+    return bool(telling) and telling[-1] in OWNED_WORDS and not STATE_WORDS.intersection(words)
+
+
+def heads_article(page: str, at: int, inside: list[str]) -> bool:
+    """Whether a header inside the main part holds the article's title, not the site's name and menu.
+
+    A header in ``main`` that an article follows, with no paragraph between them, is the site's.
+    """
+    if "article" in inside:
+        return True
+    end = page.find("</header", at)
+    following = TITLE_OR_TEXT.search(page, max(at, end))
+    return not following or following[1].lower() == "p"
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -108,7 +144,7 @@ def text_blocks(page: str) -> list[Block]:
             parts.append(" ")
             continue
         if tag == "a":
-            in_link = not found[1]
+            in_link = not found[1] and bool(LINK.search(found[3]))  # without a target it only names a place
         if tag == "br":
             parts.append(" ")
         if tag in BLOCK_TAGS:
@@ -124,12 +160,16 @@ def text_blocks(page: str) -> list[Block]:
         else:
             if tag == "p" and stack and stack[-1][0] == "p":
                 stack.pop()
+            ended, holders = OPEN_ITEMS.get(tag, ((), ()))
+            last = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in ended or stack[i][0] in holders), None)
+            if ended and last is not None and stack[last][0] in ended:
+                del stack[last:]
             if tag not in BLOCK_TAGS:
                 close_block()
             _, main, aside, ends = stack[-1] if stack else ("", False, False, False)
             if tag in MAIN_TAGS and ends:  # the wrapper of the main text has a misleading name
                 aside = ends = False
-            headline = tag == "header" and main  # an article's own header holds its title
+            headline = tag == "header" and main and heads_article(page, at, [name for name, *_ in stack])
             if marks_aside(tag, found[3]) and not headline:
                 # Articles in a part inside the main text, such as comments, belong to that part.
                 ends = tag not in ASIDE_TAGS and tag not in MAIN_TAGS and not main and (ends or not aside)

@@ -296,3 +296,41 @@ def test_toxicity_separates_held_out_texts(spark):
     assert {i for i, r in got.items() if r.is_toxic} == bad and len(got) == len(texts)
     kept = toxicity.drop_toxic(docs, labels)
     assert kept.columns == docs.columns and kept.count() == len(texts) - len(bad)
+
+
+def test_parts_around_the_article_and_loose_markup():
+    tree = pages.grow(pages.LABELLED_BLOCKS)
+    text = "The river rose by two metres in one night and the old bridge had to be closed."
+    for name in ("reader-comments", "user-comments", "google-ad", "visitorComments list"):
+        page = f"<article><p>{text}</p><div class={name}>I saw it too, and I took some pictures there.</div></article>"
+        assert pages.main_text(page, tree) == text
+    assert pages.main_text(f"<article class=with-comments><p>{text}</p></article>", tree) == text
+    assert pages.main_text(f"<article><p title=don't>{text}</p></article><p class='x'>", tree) == text
+    assert pages.main_text(f"<article><p title='a > b'>{text}</p></article>", tree) == text
+    items = f"<article><ul><li class=ad>Buy two boots and get a third<li>{text}</ul></article>"
+    assert pages.main_text(items, tree) == text
+    nested = f"<article><ul><li class=ad>Buy<ul><li>Boots of all sizes</ul><li>{text}</ul></article>"
+    assert pages.main_text(nested, tree) == text
+    assert pages.main_text(f"<a name=top><p>{text}</p><p>{text}</p>", tree) == f"{text}\n{text}"
+    site = "<header><h2>The Valley Times</h2><p>News since 1901</p></header>"
+    assert pages.main_text(f"<main>{site}<article><p>{text}</p></article></main>", tree) == text
+    own = f"<main><header><h1>Flood</h1></header><p>{text}</p></main>"
+    assert pages.main_text(own, tree) == f"Flood\n{text}"
+
+
+def test_unclosed_tags_take_linear_time():
+    tree = pages.grow(pages.LABELLED_BLOCKS)
+    assert "end" in pages.main_text("<article><p>start <b " + "x='1' " * 50_000 + " end", tree)
+
+
+def test_language_needs_letters_and_no_order(spark):
+    texts = ["the cat and the dog went home", "der Hund und die Katze gehen heim"] * 20 + ["\u00b2\u00bd 12", "", None, "_ 7"]
+    rows = documents(spark, texts, langs=dict(enumerate(["en", "de"] * 20 + ["en"] * 4)))
+    found = language.predict_languages(rows, F.lit(True)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["en", "de"] * 20 + ["und"] * 4
+    assert [r.score for r in found[40:]] == [0.0] * 4
+    again = language.predict_languages(rows.repartition(3).orderBy(F.desc("doc_id")), F.lit(True)).orderBy("doc_id").collect()
+    assert again == found
+    clashing = rows.withColumns({"id": F.lit("x"), "seen": F.lit(1), "score": F.lit(2), "lang_pred": F.lit("y")})
+    assert language.predict_languages(clashing, F.lit(True)).orderBy("doc_id").collect() == found
+    assert language.predict_languages(rows.limit(0), F.lit(True)).collect() == []
