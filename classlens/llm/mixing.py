@@ -28,6 +28,8 @@ SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 4_096
 SHARDS = 16
+#: Words of a shard that one output partition holds, about: 25 MB of text.
+PART_WORDS = 1 << 22
 #: Parts of a source's stream whose lengths are summed on their own.
 STREAM_PARTS = 1_024
 
@@ -197,22 +199,27 @@ def draw_mix(df: DataFrame, id_col: str = "doc_id", shards: int = SHARDS, seed:
     return described, mix
 
 
-def take_mix(df: DataFrame, shards: int = SHARDS, seed: int = 1) -> DataFrame:
+def take_mix(df: DataFrame, shards: int = SHARDS, seed: int = 1, part_words: int = PART_WORDS) -> DataFrame:
     """The mix's pieces of the rows of ``df``, with the columns of ``df``, ``shard`` and ``place``.
 
-    Each shard is one partition, ordered by ``place``. A text is cut where its source's quota or its
+    Each shard is one or more partitions in the order of ``place``, as many as keep each near ``part_words``
+    words, so that partitions stay as large however much is mixed. A text is cut where its source's quota or its
     shard's share ends, so that the words of every source are those drawn.
     """
     kept = df.drop("shard", "place")
     rows = kept.withColumn("_row", F.xxhash64(*kept.columns))
-    _, mix = draw_mix(rows, "_row", shards, seed)
+    described, mix = draw_mix(rows, "_row", shards, seed)
+    words = described.agg(F.sum("size")).first()[0] or 0
+    parts = max(1, math.ceil(SHARE * words / shards / part_words))
     pieces = mix.select("_row", "shard", "place", F.col("first_word").alias("_first"), F.col("n_words").alias("_n"), F.col("whole").alias("_whole"))
     # Equal rows have pieces each, and any of them can give the text.
     again = F.lag(F.lit(True)).over(Window.partitionBy("_row").orderBy("_row"))
     once = rows.withColumn("_again", again).where("_again is null")
     text = F.when(F.col("_whole"), F.col("text")).otherwise(words_between(F.col("text"), F.col("_first"), F.col("_n")))
     taken = once.join(pieces, "_row").withColumn("text", text).select(*kept.columns, "shard", "place")
-    return taken.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("place")
+    # Places are hashes, spread evenly over all 64-bit numbers: equal ranges of them are parts of equal size.
+    part = F.least(F.floor((F.col("place") / F.lit(2.0**64) + 0.5) * parts), F.lit(parts - 1))
+    return taken.repartitionById(shards * parts, (F.col("shard") * parts + part).cast("int")).sortWithinPartitions("place")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

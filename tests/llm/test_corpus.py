@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from classlens.llm import hashing_index, language, licenses, lines, mixing, pages, pieces, similar, top_k, toxicity
 
 
@@ -334,3 +335,35 @@ def test_language_needs_letters_and_no_order(spark):
     clashing = rows.withColumns({"id": F.lit("x"), "seen": F.lit(1), "score": F.lit(2), "lang_pred": F.lit("y")})
     assert language.predict_languages(clashing, F.lit(True)).orderBy("doc_id").collect() == found
     assert language.predict_languages(rows.limit(0), F.lit(True)).collect() == []
+
+
+def test_large_shards_are_several_ordered_parts(spark):
+    docs = documents(spark, [prose(i, 40) for i in range(400)], {i: f"s{i % 3}" for i in range(400)})
+    rows = mixing.take_mix(docs, shards=2, part_words=2_000).withColumn("part", F.spark_partition_id()).collect()
+    parts = defaultdict(list)
+    for r in rows:
+        parts[r.shard, r.part].append(r)
+    assert len(parts) == 2 * 6  # 24,000 words
+    assert max(sum(len(r.text.split()) for r in part) for part in parts.values()) < 2 * 2_000
+    for shard in (0, 1):
+        places = [r.place for (s, _), part in sorted(parts.items()) if s == shard for r in part]
+        assert places == sorted(places)
+
+
+def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
+    clean = [f"{prose(i, 60)}\nmark{i} stays" for i in range(60)]
+    toxic = [f"{prose(100 + i, 40)} you scum and loser and idiot" for i in range(30)]
+    texts = clean + toxic + [clean[0], clean[0] + " indeed", "", None]
+    docs = documents(spark, texts, {i: f"s{i % 2}" for i in range(len(texts))})
+    docs = docs.withColumns({"n_chars": F.length("text"), "shard": F.lit(5), "place": F.lit("x")})  # names that the mix uses too
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.createDataFrame([(i, int(i >= 60)) for i in range(90)] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {r.doc_id for r in rows}
+    assert not kept & set(range(60, 90)), "toxic documents go"
+    assert len(kept & set(range(60))) > 50 and not kept & {90, 91}, "one of each group stays"
+    empty = tmp_path / "empty"
+    docs.limit(0).write.parquet(str(empty / "documents.parquet"))
+    labels.limit(0).write.parquet(str(empty / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(empty)).collect() == []
