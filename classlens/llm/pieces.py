@@ -56,6 +56,8 @@ class PieceModel:
         self.byte_ids = [source.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes = {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.silent = {i for i in range(len(self.pieces)) if source.is_control(i)}
+        #: One object for each id, shared by all remembered words.
+        self.numbers = list(range(len(self.pieces) + 1))
         self.known: dict[str, tuple[int, ...]] = {}
         self.remembered = 0
         #: Place in the order of merges; single characters come before all.
@@ -213,7 +215,7 @@ class PieceModel:
             on, end = on[end > 0], end[end > 0]
             if not len(on):
                 break
-        return counts, tuple(path[path >= 0].tolist()), np.flatnonzero((path == len(self.pieces)).any(axis=1)).tolist()
+        return counts, tuple(map(self.numbers.__getitem__, path[path >= 0].tolist())), np.flatnonzero((path == len(self.pieces)).any(axis=1)).tolist()
 
     def _with_bytes(self, word: str, pieces: tuple[int, ...]) -> tuple[int, ...]:
         ids, at = [], 0
@@ -250,13 +252,13 @@ class PieceModel:
             for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode("utf-8", "replace")])
         )
 
-    def encode(self, texts: list[str | None]) -> list[list[int] | None]:
+    def encode(self, texts: list[str | None], remembered: int = REMEMBERED) -> list[list[int] | None]:
         """Ids of every text. The words met are remembered up to a number of characters."""
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         met = set(chain.from_iterable(split))
         new = met.difference(self.known)
         self.remembered += sum(map(len, new))
-        if self.remembered > REMEMBERED:
+        if self.remembered > remembered:
             self.known.clear()
             new = met
             self.remembered = sum(map(len, new))
@@ -280,18 +282,22 @@ def default_model_file() -> str:
 
 
 def encode_texts(
-    df: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids", decoded_col: str | None = None
+    df: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids", decoded_col: str | None = None,
+    remembered: int = REMEMBERED, together: int = TOGETHER,
 ) -> DataFrame:
     """All columns of ``df`` and the piece ids of its whole texts, as ``ids_col``. With ``decoded_col``, also
-    the texts that these ids decode to, by the same worker. Columns of these names are replaced."""
+    the texts that these ids decode to, by the same worker. Columns of these names are replaced.
+
+    ``remembered`` and ``together`` bound a worker's memory: less of them takes more time and gives the same ids.
+    """
     model = df.sparkSession.sparkContext.broadcast(load_model(model_file))
     new = [ids_col] if decoded_col is None else [ids_col, decoded_col]
     kept = df.drop(*new)
     at = kept.columns.index(text_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text_col, TOGETHER):
-            found = model.value.encode(batch.column(at).to_pylist())
+        for batch in text_slices(batches, text_col, together):
+            found = model.value.encode(batch.column(at).to_pylist(), remembered)
             columns = [pa.array(found, pa.list_(pa.int32()))]
             if decoded_col is not None:
                 columns.append(pa.array(map(model.value.decode, found), pa.string()))
