@@ -16,6 +16,10 @@ from classlens.llm.similar import one_of_each_component
 from classlens.llm.toxicity import drop_toxic
 from classlens.sources.workspace import fresh_path
 
+#: Characters of words that an encoding worker remembers, and bytes of text that it encodes at once. Earlier stages
+#: leave executors with full heaps, so the encoder takes less memory here than it does alone.
+ENCODER_TEXT = 1 << 21
+
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -39,7 +43,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return encode_texts(docs, default_model_file())
+    return encode_texts(docs, default_model_file(), remembered=ENCODER_TEXT, together=ENCODER_TEXT)
 
 
 STAGES = [
