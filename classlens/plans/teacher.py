@@ -19,9 +19,11 @@ from classlens.functions.timerange import DayRange
 from classlens.operators import metrics as m
 from classlens.operators.heavy_keys import heavy_keys, join_spread
 from classlens.operators.paging import first_rows, page
+from classlens.operators.stored_pages import store_sorted, stored_page
 from classlens.plans.school import _empty
 from classlens.plans.settings import DEFAULT_PERIOD
 from classlens.sources.tables import Tables, load_tables
+from classlens.sources.workspace import fresh_path
 
 PAIR = ["teacher_id", "class_id"]
 REPORT_COLUMNS = [
@@ -219,6 +221,16 @@ def run_teacher_class_report_page(
     return teacher_class_report_page(load_tables(spark, data_dir), days, sort_by, descending, number, size)
 
 
+def run_teacher_class_report_stored_page(
+    spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_PERIOD,
+    sort_by: str = "submissions", descending: bool = True, number: int = 5, size: int = 50,
+) -> DataFrame:
+    """Store the report in its sorted order, then read one page of what is stored."""
+    path = fresh_path(spark, "teacher-class-report")
+    store_sorted(teacher_class_report(load_tables(spark, data_dir), days), path, sort_by, PAIR, descending)
+    return stored_page(spark, path, number, size)
+
+
 def run_teacher_class_report_by_teacher(
     spark: SparkSession, data_dir: str, days: DayRange = DEFAULT_PERIOD, text: str = "王"
 ) -> DataFrame:
