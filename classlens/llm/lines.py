@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classlens.operators.heavy_keys import HEAVY_SHARE, join_spread
 from classlens.sources.workspace import fresh_path
 
 MIN_CHARS = 40
@@ -70,6 +71,26 @@ class LineRuns:
         return self._merged(live).where(F.col("docs") >= min_documents)
 
 
+def _matched(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The lines that ``repeated`` has. Those of a very common line are dealt over many tasks."""
+    path = fresh_path(lines.sparkSession, "repeated-lines")
+    repeated.write.parquet(path)
+    repeated = lines.sparkSession.read.schema(repeated.schema).parquet(path)
+    # Each line counts once per document, so at most 1 / HEAVY_SHARE lines are this common.
+    common = repeated.where(F.col("docs") >= F.lit(HEAVY_SHARE * lines.count())).select("hash_a")
+    found = repeated.withColumnRenamed("hash_b", "found_b")
+    return join_spread(lines, found, "hash_a", common, "doc", "inner").where("hash_b = found_b")
+
+
+def _without(lines: Column, places: Column) -> Column:
+    """The text of ``lines`` but for those at ``places``, in time that grows with the number of lines."""
+    def joined(all_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), places)
+        return F.array_join(F.transform(kept, lambda place: F.get(all_lines, place)), "\n")
+    # Passing the lines through a function of one element splits the text once, not once per line.
+    return F.transform(F.array(lines), joined)[0]
+
+
 def drop_repeated_lines(
     df: DataFrame, id_col: str = "doc_id", min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS, batches: int = BATCHES
 ) -> DataFrame:
@@ -91,16 +112,15 @@ def drop_repeated_lines(
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch))
 
-    matched = lines.join(runs.repeated(min_documents), KEY).where("doc <> last_doc")
+    matched = _matched(lines, runs.repeated(min_documents)).where("doc <> last_doc")
     drops = matched.groupBy("doc").agg(F.collect_set("place").alias("_drops")).withColumnRenamed("doc", "_doc")
     all_lines = text_lines(F.col("text"))
-    kept = F.array_join(F.filter(all_lines, lambda line, i: ~F.array_contains("_drops", i)), "\n")
     return (
         df.drop("n_lines", "n_dropped")
         .join(drops, F.col(id_col) == F.col("_doc"), "left")
         .withColumn("n_lines", F.size(all_lines).cast("long"))
         .withColumn("n_dropped", F.coalesce(F.size("_drops"), F.lit(0)).cast("long"))
-        .withColumn("text", F.when(F.col("n_dropped") > 0, kept).otherwise(F.col("text")))
+        .withColumn("text", F.when(F.col("n_dropped") > 0, _without(all_lines, F.col("_drops"))).otherwise(F.col("text")))
         .drop("_doc", "_drops")
     )
 
