@@ -2,11 +2,12 @@
 
 Grades run from 0 (clean) to 3 (severe). All thresholds share one weight vector over sparse text
 features (words and their beginnings): P(grade >= g) = sigmoid(w x - threshold_g). The expected
-severity is the sum of these probabilities. No weight is negative: a text without any sign of
+severity is the sum of these probabilities. Features count less in longer texts: one suspicious word among
+thousands is chance, and a toxic text isn't more severe for being long. No weight is negative: a text without any sign of
 toxicity is clean, however short.
 
 The labels only say toxic or not, so toxic training documents are graded by how many different
-features typical of toxic documents they hold: the thirds of that count are grades 1, 2 and 3.
+features typical of toxic documents they hold for their length: the thirds of that measure are grades 1, 2 and 3.
 
 Odd input: null and empty texts have no features and get what the thresholds alone say. Rows with
 null or repeated labels count as they are; without both kinds of label every document is grade 0.
@@ -30,6 +31,8 @@ GRADES = 3
 #: finds more of the toxic ones than 0.5 and marks about one clean document in 500.
 TOXIC_FROM = 0.3
 BEGINNINGS = (4, 5, 6)
+#: A text's features count less the more of them there are: with this power of their number.
+LENGTH_POWER = 0.6
 STEPS = 250
 PENALTY = 1e-4
 
@@ -42,6 +45,11 @@ def features(text: str | None) -> set[str]:
     return words | {w[:n] + "-" for w in words for n in BEGINNINGS if len(w) > n}
 
 
+def scale(found: int) -> float:
+    """What each feature of a text with so many features counts; 1 for a text of some 50 words."""
+    return (200 / (found + 50)) ** LENGTH_POWER
+
+
 def fit(texts: list[str], toxic: list[bool]) -> tuple[dict[str, float], np.ndarray]:
     """The weight of each feature and the ascending thresholds of the grades."""
     ids: dict[str, int] = {}
@@ -57,7 +65,7 @@ def fit(texts: list[str], toxic: list[bool]) -> tuple[dict[str, float], np.ndarr
     place[kept] = np.arange(len(kept))
     x = np.zeros((len(texts), len(kept)), np.float32)
     for row, own in zip(x, found):
-        row[place[own][place[own] >= 0]] = 1
+        row[place[own][place[own] >= 0]] = scale(len(own))
     odds = odds[kept]
     typical = x[:, odds > 2].sum(axis=1)
     cuts = np.quantile(typical[y], [1 / 3, 2 / 3])
@@ -94,7 +102,11 @@ def learn(df: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> tuple[dic
 def reached_grades(texts: pa.Array, model: tuple[dict[str, float], np.ndarray]) -> np.ndarray:
     """For each text, the probabilities of reaching grades 1, 2 and 3."""
     weights, thresholds = model
-    sums = np.array([sum(weights[f] for f in sorted(features(t.as_py()) & weights.keys())) for t in texts], float)
+
+    def weigh(found: set[str]) -> float:
+        return scale(len(found)) * sum(weights[f] for f in sorted(found & weights.keys()))
+
+    sums = np.array([weigh(features(t.as_py())) for t in texts], float)
     return 1 / (1 + np.exp(thresholds - sums[:, None]))
 
 

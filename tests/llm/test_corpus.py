@@ -5,6 +5,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import SparkSession
@@ -94,6 +95,17 @@ def test_lines_equal_brute_force(spark):
     assert lines.drop_repeated_lines(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_long_texts_and_very_common_lines(spark):
+    common, own = "a line that every document of this test has", "this line number {} is in six documents only"
+    long = "\n".join([own.format(i) for i in range(30_000)] + ["short"])  # searched line by line, this would take minutes
+    texts = [long] * 6 + [f"{common}\n{i}" for i in range(500)] + [common, f"{common}\n{common}"]
+    got = {r.doc_id: r for r in lines.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [(got[i].n_lines, got[i].n_dropped, got[i].text) for i in range(5)] == [(30_001, 30_000, "short")] * 5
+    assert got[5].text == long and got[5].n_dropped == 0
+    assert all(got[6 + i].text == str(i) for i in range(500))
+    assert got[506].text == "" and (got[507].text, got[507].n_dropped) == (texts[-1], 0)
+
+
 def test_similar_documents_equal_brute_force(spark):
     base = prose(1, 120).split()
     texts = [" ".join(base[:i] + ["new"] + base[i + 1 :]) for i in range(0, 120, 4)]
@@ -299,6 +311,23 @@ def test_toxicity_separates_held_out_texts(spark):
     assert kept.columns == docs.columns and kept.count() == len(texts) - len(bad)
 
 
+def test_severity_follows_density_not_length():
+    rng = np.random.default_rng(5)
+    # Made-up words; the toxic texts take a tenth of theirs from a list of their own.
+    clean_words, toxic_words = ([f"{kind}{a}{b}" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"] for kind in ("cl", "tx"))
+
+    def text(share, n):
+        return " ".join(np.where(rng.random(n) < share, rng.choice(toxic_words, n), rng.choice(clean_words, n)))
+
+    sizes = rng.integers(60, 1500, 300)  # shorter texts may well lack a toxic word
+    texts = [text(0.1, n) for n in sizes] + [text(0.001, n) for n in sizes]
+    model = toxicity.fit(texts, [i < 300 for i in range(600)])
+    severity = toxicity.reached_grades([pa.scalar(text(share, n)) for share in (0.1, 0.001) for n in sizes], model)
+    assert (severity[:300, 0] >= toxicity.TOXIC_FROM).mean() > 0.97
+    assert (severity[300:, 0] < toxicity.TOXIC_FROM).mean() > 0.97
+    assert abs(np.corrcoef(np.log(sizes), severity[:300].sum(axis=1))[0, 1]) < 0.6
+
+
 def test_parts_around_the_article_and_loose_markup():
     tree = pages.grow(pages.LABELLED_BLOCKS)
     text = "The river rose by two metres in one night and the old bridge had to be closed."
