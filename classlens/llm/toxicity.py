@@ -3,7 +3,8 @@
 Grades run from 0 (clean) to 3 (severe). All thresholds share one weight vector over sparse text
 features (words and their beginnings): P(grade >= g) = sigmoid(w x - threshold_g). The expected
 severity is the sum of these probabilities. Features count less in longer texts: one suspicious word among
-thousands is chance, and a toxic text isn't more severe for being long. No weight is negative: a text without any sign of
+thousands is chance, and clean words don't make a toxic text more severe. Of two texts with the same share
+of toxic words the longer one still grades higher, as it shows more of them. No weight is negative: a text without any sign of
 toxicity is clean, however short.
 
 The labels only say toxic or not, so toxic training documents are graded by how many different

@@ -311,7 +311,7 @@ def test_toxicity_separates_held_out_texts(spark):
     assert kept.columns == docs.columns and kept.count() == len(texts) - len(bad)
 
 
-def test_severity_follows_density_not_length():
+def test_clean_words_make_no_text_toxic():
     rng = np.random.default_rng(5)
     # Made-up words; the toxic texts take a tenth of theirs from a list of their own.
     clean_words, toxic_words = ([f"{kind}{a}{b}" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"] for kind in ("cl", "tx"))
@@ -325,7 +325,10 @@ def test_severity_follows_density_not_length():
     severity = toxicity.reached_grades([pa.scalar(text(share, n)) for share in (0.1, 0.001) for n in sizes], model)
     assert (severity[:300, 0] >= toxicity.TOXIC_FROM).mean() > 0.97
     assert (severity[300:, 0] < toxicity.TOXIC_FROM).mean() > 0.97
-    assert abs(np.corrcoef(np.log(sizes), severity[:300].sum(axis=1))[0, 1]) < 0.6
+    # The same toxic text, followed by as many clean words again and again, never gets more severe.
+    toxic, padding = text(0.1, 200), text(0, 200)
+    padded = toxicity.reached_grades([pa.scalar(f"{toxic} {padding * n}") for n in (0, 1)] + [pa.scalar(toxic + " " + text(0, 2_000))], model)
+    assert list(padded.sum(axis=1)) == sorted(padded.sum(axis=1), reverse=True)
 
 
 def test_parts_around_the_article_and_loose_markup():
