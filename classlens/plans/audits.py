@@ -1,9 +1,9 @@
 """Data-quality audits of the source tables and a deduplicated copy of submissions.
 
 The operational tables carry repeated rows, null keys and references to rows that do not exist.
-These jobs measure that before reports are trusted. Each audit reads every row; counts are
-computed with map-side partial aggregation, and references are first reduced to one row per
-referenced value, so a value used by millions of rows costs one row in the anti-join.
+These jobs measure that before reports are trusted. Each audit reads every row. Whole rows, which
+seldom repeat, are dealt over tasks by their number before they are compared. References are first reduced to
+one row per referenced value, so a value used by millions of rows costs one row in the anti-join.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classlens.operators.dealing import dealt
 from classlens.sources.schemas import SOURCE_SCHEMAS, TABLE_KEYS
 from classlens.sources.tables import Tables, load_tables
 from classlens.sources.workspace import fresh_path
@@ -51,7 +52,7 @@ def table_key_audit(name: str, df: DataFrame) -> DataFrame:
     grouped rows, so the table is read once.
     """
     key = TABLE_KEYS[name]
-    grouped = df.groupBy(*df.columns).agg(F.count("*").alias("__n"))
+    grouped = dealt(df, *df.columns).groupBy(*df.columns).agg(F.count("*").alias("__n"))
     aggs = [F.sum("__n").alias("rows"), (F.sum("__n") - F.count("*")).alias("exact_repeats")]
     if key is None:
         aggs += [F.lit(None).cast("bigint").alias("null_keys"), F.lit(None).cast("bigint").alias("duplicate_keys")]
@@ -116,7 +117,7 @@ def reference_integrity_audit(t: Tables) -> DataFrame:
 def duplicate_submissions(t: Tables) -> DataFrame:
     """Submission rows stored more than once (all six columns equal, null equal to null)."""
     return (
-        t.submissions.groupBy(*SUBMISSION_COLUMNS)
+        dealt(t.submissions, *SUBMISSION_COLUMNS).groupBy(*SUBMISSION_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -124,7 +125,7 @@ def duplicate_submissions(t: Tables) -> DataFrame:
 
 def deduplicated_submissions(t: Tables) -> DataFrame:
     """One row per distinct submissions row; rows differing in any column are all kept."""
-    return t.submissions.distinct()
+    return dealt(t.submissions, *SUBMISSION_COLUMNS).distinct()
 
 
 @dataclass(frozen=True)
