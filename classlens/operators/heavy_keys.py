@@ -27,12 +27,13 @@ def heavy_keys(rows: DataFrame, key: str, share: float = HEAVY_SHARE) -> DataFra
 
 
 def join_spread(left: DataFrame, right: DataFrame, key: str, heavy: DataFrame, spread_by: str,
-                how: str = "left", slots: int = SLOTS) -> DataFrame:
+                how: str = "left", slots: int = SLOTS, tasks: int | None = None) -> DataFrame:
     """``left.join(right, key, how)`` with the rows of the ``heavy`` keys dealt over ``slots`` tasks.
 
     ``heavy`` is a short list of keys from ``heavy_keys``. ``spread_by`` is a column of ``left`` with many values
     within a heavy key; the slot depends on it alone, so a repeated task deals its rows alike. Null keys
-    match nothing and are dealt over the slots too.
+    match nothing and are dealt over the slots too. ``tasks`` is for a left side that needs more of them than
+    the session's shuffle partitions.
     """
     if how not in ("left", "inner"):
         raise ValueError("only left and inner joins can repeat the right side")
@@ -41,6 +42,8 @@ def join_spread(left: DataFrame, right: DataFrame, key: str, heavy: DataFrame, s
     dealt = left.join(marked, key, "left").withColumn(
         "__slot", F.when(F.col("__heavy") | F.col(key).isNull(), slot).otherwise(F.lit(0))
     )
+    if tasks:
+        dealt = dealt.repartition(tasks, key, "__slot")
     all_slots = F.sequence(F.lit(0), F.lit(slots - 1))
     repeated = right.join(marked, key, "left").withColumn(
         "__slot", F.explode(F.when(F.col("__heavy"), all_slots).otherwise(F.array(F.lit(0))))

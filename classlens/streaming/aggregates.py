@@ -1,29 +1,35 @@
 """Continuously maintained usage aggregates over submissions read as a stream.
 
 Answers arrive roughly in the order they last changed, some days or weeks late. No watermark is
-used, because a late answer must still count; the state store keeps one row per key. Distinct
-counts, which streaming aggregation cannot keep, are maintained one level finer (per student)
+used, because a late answer must still count: each batch adds its own partial results. Distinct
+counts, which cannot be put together from parts, are maintained one level finer (per student)
 and rolled up when the current table is read: each student's row holds a count, so the rollup
 is a sum and a count of rows.
 
-The stream itself is only aggregated, by its own columns, so a hot assignment or school is reduced
-before any shuffle. Schools, teachers and classes are attached when the current table is read.
+The stream itself is only aggregated, by its own columns. Schools, teachers and classes are attached
+when the current table is read.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classlens.functions.timerange import MS_PER_DAY, MS_PER_SECOND, local_date, local_wall_ms
+from classlens.operators.dealing import dealt, tasks_for
+from classlens.operators.heavy_keys import heavy_keys, join_spread
 from classlens.plans.settings import DEFAULT_TZ
 from classlens.plans.student import expand_over_memberships
 from classlens.sources.daily_stats_store import read_daily_stats, replace_daily_stats_days
 from classlens.sources.tables import Tables, load_tables, table_path
 from classlens.sources.workspace import fresh_path
-from classlens.streaming.changelog import latest, run_to_end, submissions_stream
+from classlens.streaming.changelog import merged, run_to_end, submissions_stream
+
+def _graded() -> list[Column]:
+    """Graded answers and the least check time, from those of several batches."""
+    return [F.sum("graded").alias("graded"), F.min("check_ms").alias("check_ms")]
 
 
 def graded_counts_stream(stream: DataFrame, tz: str) -> DataFrame:
@@ -79,13 +85,13 @@ class StreamJob:
 
 
 def maintain_student_graded_counts(job: StreamJob, stream: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    run_to_end(graded_counts_stream(stream, tz), job.changes, job.checkpoint)
-    return latest(job.spark, job.changes, ["student_id", "day"], ["graded", "check_ms"])
+    run_to_end(stream, lambda rows: graded_counts_stream(rows, tz), ["student_id"], job.changes, job.checkpoint)
+    return merged(job.spark, job.changes, ["student_id", "day"], *_graded())
 
 
 def maintain_school_daily_uploads(job: StreamJob, stream: DataFrame, t: Tables, tz: str = DEFAULT_TZ) -> DataFrame:
-    run_to_end(student_uploads_stream(stream, tz), job.changes, job.checkpoint)
-    per_student = latest(job.spark, job.changes, ["student_id", "day"], ["n"])
+    run_to_end(stream, lambda rows: student_uploads_stream(rows, tz), ["student_id"], job.changes, job.checkpoint)
+    per_student = merged(job.spark, job.changes, ["student_id", "day"], F.sum("n").alias("n"))
     schools = t.users.where(F.col("school_id").isNotNull()).groupBy(
         F.col("user_id").alias("student_id"), "school_id"
     ).agg(F.count("*").alias("copies"))
@@ -96,20 +102,24 @@ def maintain_school_daily_uploads(job: StreamJob, stream: DataFrame, t: Tables,
 
 def maintain_teacher_daily_grading(job: StreamJob, stream: DataFrame, t: Tables, tz: str = DEFAULT_TZ) -> DataFrame:
     """Answers to unknown assignments count for a null teacher and class."""
-    run_to_end(assignment_grading_stream(stream, tz), job.changes, job.checkpoint)
+    run_to_end(stream, lambda rows: assignment_grading_stream(rows, tz), ["assignment_id", "student_id"],
+               job.changes, job.checkpoint)
     owners = t.assignments.select("assignment_id", F.col("creator_id").alias("teacher_id"), "class_id")
-    per_answer = latest(job.spark, job.changes, ["assignment_id", "day", "student_id"], ["n"])
-    per_student = per_answer.join(owners, "assignment_id", "left").groupBy(
-        "teacher_id", "class_id", "day", "student_id"
-    ).agg(F.sum("n").alias("n"))
+    parts = job.spark.read.parquet(job.changes)
+    rows = parts.count()
+    owned = join_spread(parts, owners, "assignment_id", heavy_keys(parts, "assignment_id"), "student_id",
+                        tasks=tasks_for(job.spark, rows))
+    keys = ["teacher_id", "class_id", "day", "student_id"]
+    per_student = dealt(owned, *keys, rows=rows).groupBy(*keys).agg(F.sum("n").alias("n"))
     return per_student.groupBy("teacher_id", "class_id", "day").agg(
         F.sum("n").cast("bigint").alias("graded"), F.count("student_id").alias("graded_students")
     )
 
 
 def maintain_assignment_progress(job: StreamJob, stream: DataFrame) -> DataFrame:
-    run_to_end(assignment_progress_stream(stream), job.changes, job.checkpoint)
-    per_student = latest(job.spark, job.changes, ["assignment_id", "student_id"], ["u", "g", "last"])
+    keys = ["assignment_id", "student_id"]
+    run_to_end(stream, assignment_progress_stream, keys, job.changes, job.checkpoint)
+    per_student = merged(job.spark, job.changes, keys, F.sum("u").alias("u"), F.sum("g").alias("g"), F.max("last").alias("last"))
     return per_student.groupBy("assignment_id").agg(
         F.sum("u").cast("bigint").alias("uploads"),
         F.count_if((F.col("u") > 0) & F.col("student_id").isNotNull()).alias("uploaders"),
@@ -121,7 +131,7 @@ def maintain_assignment_progress(job: StreamJob, stream: DataFrame) -> DataFrame
 def maintain_student_daily_stats(job: StreamJob, stream: DataFrame, t: Tables, stats_target: str,
                                  tz: str = DEFAULT_TZ) -> DataFrame:
     """Keep the daily stats table current: every micro-batch rewrites the days it changed, from
-    the latest per-student counts of those days expanded over class memberships."""
+    the current per-student counts of those days expanded over class memberships."""
     spark = job.spark
 
     def rewrite_days(batch: DataFrame, batch_id: int) -> None:
@@ -130,12 +140,10 @@ def maintain_student_daily_stats(job: StreamJob, stream: DataFrame, t: Tables, s
         if not days:
             return
         stamp = int(datetime.now(timezone.utc).timestamp()) * MS_PER_SECOND
-        counts = latest(spark, job.changes, ["student_id", "stat_date"], ["graded", "check_ms"]).where(
-            F.col("stat_date").isin(days)
-        )
+        counts = merged(spark, job.changes, ["student_id", "stat_date"], *_graded()).where(F.col("stat_date").isin(days))
         replace_daily_stats_days(spark, expand_over_memberships(counts, t, stamp), stats_target, days)
 
-    run_to_end(daily_graded_stream(stream, tz), job.changes, job.checkpoint, rewrite_days)
+    run_to_end(stream, lambda rows: daily_graded_stream(rows, tz), ["student_id"], job.changes, job.checkpoint, rewrite_days)
     return read_daily_stats(spark, stats_target).drop("created_ms")
 
 

@@ -1,20 +1,20 @@
-"""A replay-safe sink for streaming aggregates: one folder of changed rows per micro-batch.
+"""A replay-safe sink for streaming aggregates: one folder of partial results per micro-batch.
 
-A streaming aggregation in ``update`` mode emits, for every key it touched in a micro-batch, the
-key's full current value. The sink writes those rows to ``<target>/batch=<id>`` with overwrite,
-so a batch replayed after a failure replaces its own folder and never adds a second copy. The
-current table is the latest row per key across batches (``max_by`` over the batch id, a
-partially aggregated group-by). Late rows simply produce a newer value for their key.
+Counts, sums and extremes of a batch can be put together with those of any other, so a batch is aggregated by
+itself and nothing has to be kept in memory from one to the next, however many keys there are. The sink writes
+the batch's rows to ``<target>/batch=<id>`` with overwrite, so a batch replayed after a failure replaces its own
+folder and never adds a second copy. The current table groups the rows of all batches once more. Late rows
+simply add to their key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from classlens.operators.dealing import dealt
 from classlens.sources.schemas import SUBMISSIONS
 
 
@@ -28,37 +28,35 @@ def submissions_stream(spark: SparkSession, path: str, files_per_batch: int | No
 
 
 def write_batch(df: DataFrame, batch_id: int, target: str) -> DataFrame:
-    """Write the batch's changed rows and return them as written."""
+    """Write the batch's rows and return them as written."""
     path = f"{target.rstrip('/')}/batch={batch_id}"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def latest(spark: SparkSession, target: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current value of every key: its row from the latest batch that changed it."""
-    log = spark.read.parquet(target)
-    return log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v")).select(
-        *keys, *[F.col(f"v.{c}").alias(c) for c in values]
-    )
+def merged(spark: SparkSession, target: str, keys: Sequence[str], *values: Column) -> DataFrame:
+    """The current ``values`` of every key, aggregates of the columns that the batches wrote."""
+    return dealt(spark.read.parquet(target), *keys).groupBy(*keys).agg(*values)
 
 
 def run_to_end(
-    aggregate: DataFrame,
+    stream: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    by: Sequence[str],
     target: str,
     checkpoint: str,
     extra: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Process everything available now, then stop. Restarting with the same checkpoint resumes
-    after the last committed batch."""
+    after the last committed batch. ``by`` are the stream's columns among those that ``aggregate`` groups by."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        written = write_batch(batch, batch_id, target)
+        written = write_batch(aggregate(dealt(batch, *by)), batch_id, target)
         if extra is not None:
             extra(written, batch_id)  # the batch itself would be computed again
 
     query = (
-        aggregate.writeStream.outputMode("update")
-        .foreachBatch(sink)
+        stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

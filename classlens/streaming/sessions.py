@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from classlens.sources.tables import table_path
 from classlens.streaming.aggregates import StreamJob
-from classlens.streaming.changelog import latest, run_to_end, submissions_stream
+from classlens.streaming.changelog import merged, run_to_end, submissions_stream
 
 SESSION_GAP_MS = 1_800_000
 SLOT = ["student_id", "slot"]
@@ -48,8 +48,9 @@ def sessions_of_slots(slots: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFra
 
 def maintain_upload_sessions(job: StreamJob, stream: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Process what has arrived, and return the sessions as they are now."""
-    run_to_end(upload_slots(stream, gap_ms), job.changes, job.checkpoint)
-    slots = latest(job.spark, job.changes, [*SLOT, "assignment_id"], ["first_ms", "last_ms", "uploads"])
+    run_to_end(stream, lambda rows: upload_slots(rows, gap_ms), ["student_id"], job.changes, job.checkpoint)
+    slots = merged(job.spark, job.changes, [*SLOT, "assignment_id"], F.min("first_ms").alias("first_ms"),
+                   F.max("last_ms").alias("last_ms"), F.sum("uploads").alias("uploads"))
     return sessions_of_slots(slots, gap_ms)
 
 
