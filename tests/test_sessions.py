@@ -52,3 +52,10 @@ def test_sessions_equal_the_statement(spark, odd, duck_odd):
         part.coalesce(1).write.mode("append").parquet(folder)
     got = maintain_upload_sessions(StreamJob(spark, "sessions"), submissions_stream(spark, folder, files_per_batch=1))
     assert_same_rows(got, duck_odd, STUDENT_UPLOAD_SESSIONS_SQL)
+
+
+def test_the_sessions_are_read_with_one_shuffle(spark, odd):
+    job = StreamJob(spark, "sessions")
+    got = maintain_upload_sessions(job, submissions_stream(spark, f"{odd}/submissions.parquet"))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
