@@ -49,3 +49,24 @@ def test_finds_the_teacher_who_grades(spark):
     later = [r for r in got if r.upload_ms is not None and r.upload_ms >= CUTOFF]
     assert min(r.probability for r in later if r.assignment_id == 1) > 0.8
     assert max(r.probability for r in later if r.assignment_id == 2) < 0.2
+
+
+def test_answers_to_one_assignment_are_dealt_over_tasks(spark):
+    """Made-up answers, all to one assignment in one period."""
+    rows = {n: [] for n in schemas.SOURCE_SCHEMAS} | {
+        "submissions": [(i, 1, 1, CUTOFF - DAY, i % 2, CUTOFF - DAY + 1) for i in range(2000)],
+        "assignments": [(1, 1, 1, 1, 30, CUTOFF - 2 * DAY)],
+    }
+    t = tables_from_frames({n: spark.createDataFrame(r, schemas.SOURCE_SCHEMAS[n]) for n, r in rows.items()})
+    held = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in held}
+    try:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+        features = models.answer_features(t, CUTOFF, models.DEFAULT_TZ)
+        by_task = [r["count"] for r in features.groupBy(models.F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(by_task) == 2000
+    assert max(by_task) < 1000
