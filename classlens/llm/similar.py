@@ -46,6 +46,8 @@ COMMON = 3
 MOST_COMMON = 1 << 22
 #: Text whose shingles are counted in one group, and shingles that a task gathers before it deals them out.
 COUNTED_BYTES, DEALT = 256 << 20, 1 << 22
+#: Shingles whose counts are looked up together.
+LOOKED_UP = 1 << 17
 
 #: Bytes of each hash that stored sets keep. They are only compared two sets at a time, where 40 bits
 #: keep shingles apart: sets of 1,000 meet a chance match about once in a million pairs.
@@ -80,7 +82,9 @@ def shingles(text: str | None) -> np.ndarray:
     out = np.full(len(words) - n + 1, U(n))
     for i in range(n):
         out = mixed(out * BASE + words[i : len(words) - n + 1 + i])
-    return np.unique(out.view(np.int64))
+    out = out.view(np.int64)
+    out.sort()
+    return out[np.concatenate([[True], out[1:] != out[:-1]])]
 
 
 def set_id(hashes: np.ndarray) -> int:
@@ -103,6 +107,18 @@ def count_key(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes.view(U) >> U(32)) % U(parts) << U(32)) | (hashes.view(U) & U(0xFFFFFFFF))
 
 
+def frequencies(own: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each of the ``own`` keys, 0 if it is not among the sorted ``keys``. They are looked up in order,
+    so that one search finds in the cache what the one before has read."""
+    often = np.zeros(len(own), counts.dtype)
+    if len(keys):
+        order = np.argsort(own)
+        own = own[order]
+        at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+        often[order] = np.where(keys[at] == own, counts[at], 0)
+    return often
+
+
 def common_shingles(texts: DataFrame, parts: int) -> DataFrame:
     """``key, n`` of the shingles that ``COMMON`` texts or more have."""
 
@@ -178,20 +194,34 @@ def linked_documents(df: DataFrame, id_col: str) -> DataFrame:
         known: set[int] = set()
         for batch in batches:
             out: dict[str, list] = {"size": [], "node": [], "group": [], "prefix": [], "marks": []}
-            for doc, text in zip(batch.column("doc"), batch.column("text")):
+            held: list[tuple[int, np.ndarray]] = []
+            waiting = 0
+
+            def place() -> None:
+                """Group, prefix and marks of the sets that are held."""
+                own = count_key(np.concatenate([hashes for _, hashes in held]), parts).view(np.int64)
+                ends = np.cumsum([len(hashes) for _, hashes in held])
+                for (row, hashes), often in zip(held, np.split(frequencies(own, keys, counts), ends[:-1])):
+                    n = len(hashes)
+                    prefix = hashes[np.lexsort((hashes, often))[: n - -(-PERCENT * n // 100) + 1]]
+                    out["group"][row] = set_id(np.append(np.sort(prefix), n))
+                    out["prefix"][row] = prefix
+                    out["marks"][row] = np.packbits(np.bincount(hashes & (MARKS - 1), minlength=MARKS) & 1 == 1).view(np.int64)
+
+            for row, (doc, text) in enumerate(zip(batch.column("doc"), batch.column("text"))):
                 hashes = shingles(text.as_py())
                 node, n = set_id(hashes), len(hashes)
-                group = prefix = marks = None
+                for column, value in zip(out.values(), (n, node, None, None, None)):
+                    column.append(value)
                 if n and doc.is_valid and node not in known:
                     known.add(node)
-                    own = count_key(hashes, parts).view(np.int64)
-                    at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
-                    often = np.where(keys[at] == own, counts[at], 0) if len(keys) else np.zeros(n, np.int32)
-                    prefix = hashes[np.lexsort((hashes, often))[: n - -(-PERCENT * n // 100) + 1]]
-                    group = set_id(np.append(np.sort(prefix), n))
-                    marks = np.packbits(np.bincount(hashes & (MARKS - 1), minlength=MARKS) & 1 == 1).view(np.int64)
-                for column, value in zip(out.values(), (n, node, group, prefix, marks)):
-                    column.append(value)
+                    held.append((row, hashes))
+                    waiting += n
+                    if waiting >= LOOKED_UP:
+                        place()
+                        held, waiting = [], 0
+            if held:
+                place()
             yield pa.record_batch({
                 "doc": batch.column("doc"), "version": batch.column("version"),
                 **{k: pa.array(v, pa.list_(pa.int64()) if k in ("prefix", "marks") else pa.int64()) for k, v in out.items()},
